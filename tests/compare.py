@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return float(f"{v:.8g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -49,14 +49,36 @@ def _key(t):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def _exact(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.itertuples(index=False, name=None):
+        row = []
+        for x in rec:
+            if isinstance(x, float) and not math.isnan(x):
+                row.append(x)
+            elif hasattr(x, "item") and isinstance(x.item(), float) and not math.isnan(x.item()):
+                row.append(x.item())
+            else:
+                row.append(_norm(x))
+        out.append(tuple(row))
+    return out
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False):
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, e = rows_of(actual), rows_of(expected)
+    a, e = _exact(actual), _exact(expected)
     assert len(a) == len(e), (len(a), len(e))
     if not ordered:
-        a, e = sorted(a, key=_key), sorted(e, key=_key)
+        a = sorted(a, key=lambda t: _key(tuple(_norm(x) for x in t)))
+        e = sorted(e, key=lambda t: _key(tuple(_norm(x) for x in t)))
     for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i}: {x} != {y}"
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
 
 
 def spark_pdf(df) -> pd.DataFrame:
