@@ -53,7 +53,7 @@ def integer_number(c: Column | str) -> Column:
 def us_date(c: Column | str) -> Column:
     """Trimmed ``M/D/YYYY`` text as a date; impossible dates and other text give NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, F.lit("M/d/yyyy")))
+    return F.when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "M/d/yyyy"))
 
 
 def to_sale_date(c: Column | str) -> Column:
