@@ -38,9 +38,12 @@ def _pearson(a: str, b: str) -> Column:
     sxx = F.regr_sxx(F.col(b), F.col(a))
     syy = F.regr_syy(F.col(b), F.col(a))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    varies = F.coalesce((F.min(F.when(both, F.col(a))) < F.max(F.when(both, F.col(a))))
+                        & (F.min(F.when(both, F.col(b))) < F.max(F.when(both, F.col(b)))), F.lit(False))
     if a == b:
-        return F.when(sxx > 0, F.lit(1.0))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        return F.when(varies, F.lit(1.0))
+    return F.when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pearson(a: str, b: str) -> Column:
@@ -65,11 +68,17 @@ def corr_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])))
     x, y = F.col("x"), F.col("y")
+    both = x.isNotNull() & y.isNotNull()
     sums = entries.groupBy("col_a", "col_b").agg(
         F.regr_sxy(y, x).alias("_sxy"), F.regr_sxx(y, x).alias("_sxx"),
-        F.regr_syy(y, x).alias("_syy"))
+        F.regr_syy(y, x).alias("_syy"),
+        # Exact spread checks: merged sums of squares can keep rounding noise for a constant column.
+        (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias("_vx"),
+        (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias("_vy"))
     r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    corr = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("_sxx") > 0, F.lit(1.0))) \
+    varies = F.coalesce(F.col("_vx") & F.col("_vy"), F.lit(False))
+    corr = F.when(~varies, F.lit(None).cast("double")) \
+        .when(F.col("col_a") == F.col("col_b"), F.lit(1.0)) \
         .otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     upper = sums.select("col_a", "col_b", corr.alias("corr"))
     lower = upper.where(F.col("col_a") != F.col("col_b")) \
@@ -127,7 +136,8 @@ def encode_with_codes(df: DataFrame, codes: DataFrame, cols: list[str],
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: n, slope, intercept and r2 of the least-squares line ``y = intercept + slope * x``."""
     xs, ys = F.col(x), F.col(y)
-    defined = (F.regr_count(ys, xs) >= 2) & (F.regr_sxx(ys, xs) > 0)
+    both = xs.isNotNull() & ys.isNotNull()
+    defined = (F.regr_count(ys, xs) >= 2) & (F.min(F.when(both, xs)) < F.max(F.when(both, xs)))
     r = _pearson(x, y)
     return df.agg(
         F.regr_count(ys, xs).alias("n"),
