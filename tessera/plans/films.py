@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import year_prefix
+from tessera.operators.concordance import kendall_tau_b
 from tessera.operators.relational import top_k
 from tessera.operators.stats import (
     category_codes, corr_pairs, encode_with_codes, linear_fit, null_profile, scatter_bins, spearman,
@@ -184,6 +185,38 @@ def budget_gross_spearman(spark: SparkSession, root: str) -> DataFrame:
     return spearman(films(spark, root), "budget", "gross")
 
 
+def budget_gross_rank_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Spearman and Kendall tau-b rank correlations of budget and gross over rows with both."""
+    f = films(spark, root)
+    rho = spearman(f, "budget", "gross")
+    tau = kendall_tau_b(f, "budget", "gross")
+    return rho.join(F.broadcast(tau), "n").select("n", "spearman", "kendall_tau_b")
+
+
+_RANKED_SQL = """
+WITH f AS (SELECT row_number() OVER () AS id, budget AS x, gross AS y FROM films
+           WHERE budget IS NOT NULL AND gross IS NOT NULL),
+r AS (SELECT id, x, y,
+             rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+             rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry FROM f),
+pairs AS (SELECT sum(sign(a.x - b.x) * sign(a.y - b.y)) AS s FROM f a JOIN f b ON a.id < b.id),
+ties AS (SELECT (SELECT COALESCE(sum(c * (c - 1) / 2), 0) FROM (SELECT count(*) AS c FROM f GROUP BY x)) AS tx,
+                (SELECT COALESCE(sum(c * (c - 1) / 2), 0) FROM (SELECT count(*) AS c FROM f GROUP BY y)) AS ty),
+n AS (SELECT count(*) AS n, CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rho FROM r)"""
+
+BUDGET_GROSS_RANK_CORRELATION_SQL = _RANKED_SQL + """
+SELECT n.n, n.rho AS spearman,
+       CASE WHEN n.n >= 2 AND (n.n * (n.n - 1) / 2.0 - tx) * (n.n * (n.n - 1) / 2.0 - ty) > 0
+            THEN COALESCE(pairs.s, 0) / sqrt((n.n * (n.n - 1) / 2.0 - tx) * (n.n * (n.n - 1) / 2.0 - ty)) END
+         AS kendall_tau_b
+FROM n, pairs, ties
+"""
+
+BUDGET_GROSS_SPEARMAN_SQL = _RANKED_SQL + """
+SELECT n.n, n.rho AS spearman FROM n
+"""
+
+
 def _corr_pairs_sql(source: str, cols: list[str]) -> str:
     """DuckDB text of the long correlation table over ``cols`` of the ``source`` query."""
     parts = []
