@@ -26,14 +26,19 @@ def distinct_readings(df: DataFrame, key: str = "device_id", seq: str = "seq") -
     return df.dropDuplicates([key, seq])
 
 
-def time_segment(ts: str = "ts", seconds: int = 3600) -> Column:
+def time_segment(ts: str = "ts", seconds: int = 60) -> Column:
     """Bucket number of a timestamp, ``seconds`` wide; used to split a device's history."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
 def with_previous(df: DataFrame, values: list[str], key: str = "device_id",
-                  order: tuple[str, ...] = ("ts", "seq"), segment_seconds: int = 3600) -> DataFrame:
-    """Add ``prev_<v>`` for each value: the device's immediately preceding reading by (ts, seq)."""
+                  order: tuple[str, ...] = ("ts", "seq"), segment_seconds: int = 60) -> DataFrame:
+    """Add ``prev_<v>`` for each value: the device's immediately preceding reading by (ts, seq).
+
+    The window runs per (device, time segment of ``segment_seconds``), so one
+    task holds at most one device's readings of one segment, and the bridge
+    between segments holds at most one row per segment of a device's history.
+    """
     return previous_values(df, key, list(order), values, time_segment(order[0], segment_seconds))
 
 

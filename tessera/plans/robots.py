@@ -29,7 +29,7 @@ def robot_heading_check(spark: SparkSession, root: str,
                     (F.abs(err) <= tolerance).alias("on_target"))
 
 
-def steps(df: DataFrame, segment_seconds: int = 3600) -> DataFrame:
+def steps(df: DataFrame, segment_seconds: int = 60) -> DataFrame:
     """Offsets, bearing and distances of each move from the device's previous pose."""
     p = with_previous(distinct_readings(df), ["x", "y"], segment_seconds=segment_seconds)
     dx = (F.col("x") - F.col("prev_x")).cast("int")

@@ -43,7 +43,7 @@ def sonar_proximity_alerts(spark: SparkSession, root: str,
     return proximity_alerts(distances(readings(spark, root)), threshold)
 
 
-def jumps(df: DataFrame, delta: float = JUMP_CM, segment_seconds: int = 3600) -> DataFrame:
+def jumps(df: DataFrame, delta: float = JUMP_CM, segment_seconds: int = 60) -> DataFrame:
     """Distinct readings with the previous reading's distance and the jump flag."""
     with_prev = with_previous(distances(df), ["distance_cm"], segment_seconds=segment_seconds)
     return with_prev.select("device_id", "seq", "ts", "distance_cm", "prev_distance_cm",
