@@ -134,17 +134,15 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, blocks: int | None = None) -> D
     before_block = np.cumsum(block_tot) - block_tot
     within = xcut.groupBy("_xb").applyInPandas(_within_block, "s double")
     across = ycut.groupBy("_yq").applyInPandas(_across_blocks(base_less, before_block), "s double")
-    s = within.unionByName(across).agg(F.sum("s").alias("s")).withColumn("_one", F.lit(1))
+    s = within.unionByName(across).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
 
-    def ties(c: str) -> DataFrame:
+    def ties(c: str):
         counts = used.groupBy(c).agg(F.count(F.lit(1)).cast("double").alias("c"))
-        return counts.agg(F.coalesce(F.sum(F.col("c") * (F.col("c") - 1) / 2), F.lit(0.0)).alias(f"t{c}")) \
-            .withColumn("_one", F.lit(1))
-
-    n = used.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    parts = n.join(F.broadcast(s), "_one").join(F.broadcast(ties("x")), "_one") \
-        .join(F.broadcast(ties("y")), "_one")
-    pairs = F.col("n").cast("double") * (F.col("n") - 1) / 2
-    den = (pairs - F.col("tx")) * (pairs - F.col("ty"))
-    tau = F.when((F.col("n") >= 2) & (den > 0), F.coalesce(F.col("s"), F.lit(0.0)) / F.sqrt(den))
-    return parts.select("n", F.least(F.greatest(tau, F.lit(-1.0)), F.lit(1.0)).alias("kendall_tau_b"))
+        return counts.agg(F.coalesce(F.sum(F.col("c") * (F.col("c") - 1) / 2), F.lit(0.0))).scalar()
+
+    n = F.col("n")
+    pairs = n.cast("double") * (n - 1) / 2
+    den = (pairs - ties("x")) * (pairs - ties("y"))
+    tau = F.when((n >= 2) & (den > 0), s / F.sqrt(den))
+    counted = used.agg(F.count(F.lit(1)).alias("n"))
+    return counted.select("n", F.least(F.greatest(tau, F.lit(-1.0)), F.lit(1.0)).alias("kendall_tau_b"))

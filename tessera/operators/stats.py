@@ -149,11 +149,13 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
 def with_bounds(df: DataFrame, cols: list[str]) -> DataFrame:
     """Attach each column's minimum and maximum (``_min_c``, ``_max_c``) to every row.
 
-    The bounds are one aggregate row, so broadcasting it is bounded by construction.
+    The bounds are scalar subqueries over the same frame; Spark computes them
+    once, in one aggregate, and reads them as constants in the projection.
     """
-    bounds = df.agg(*[F.min(c).alias(f"_min_{c}") for c in cols],
-                    *[F.max(c).alias(f"_max_{c}") for c in cols]).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").drop("_one")
+    return df.withColumns({
+        **{f"_min_{c}": df.agg(F.min(c)).scalar() for c in cols},
+        **{f"_max_{c}": df.agg(F.max(c)).scalar() for c in cols},
+    })
 
 
 def equal_width_bin(c: str, bins: int) -> Column:

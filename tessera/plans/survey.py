@@ -105,14 +105,78 @@ def option_scores_signed_ranks(spark: SparkSession, root: str) -> DataFrame:
     return signed_graph(spark, root, "ranks", None)
 
 
-_SELECTED = ("(CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
-             "THEN CAST(trim({c}) AS DOUBLE) <> 0 ELSE COALESCE(trim({c}) <> '', false) END)")
+_NUMBER = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+_SELECTED = (f"(CASE WHEN regexp_full_match(trim(raw), {_NUMBER}) THEN CAST(trim(raw) AS DOUBLE) <> 0 "
+             f"ELSE COALESCE(trim(raw) <> '', false) END)")
 
 BALLOT_LONG_FORM_SQL = "\nUNION ALL\n".join(
     f"SELECT respondent_id, form, submitted_at, '{o}' AS option, {i + 1} AS option_pos, {o} AS raw "
     f"FROM ballots" for i, o in enumerate(OPTIONS))
 
-OPTION_COOCCURRENCE_SQL = "\nUNION ALL\n".join(
-    f"SELECT form, '{a}' AS n1, '{b}' AS n2, count(*) AS weight FROM ballots "
-    f"WHERE {_SELECTED.format(c=a)} AND {_SELECTED.format(c=b)} GROUP BY form"
-    for i, a in enumerate(OPTIONS) for b in OPTIONS[i + 1:])
+# Ballot rows numbered once, then one row per (ballot row, option).
+_LONG_CTE = ("b AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ballots),\n"
+             "cells AS (" + "\nUNION ALL\n".join(
+                 f"SELECT rid, form, '{o}' AS option, {i + 1} AS pos, {o} AS raw FROM b"
+                 for i, o in enumerate(OPTIONS)) + ")")
+
+_EDGES_CTE = (f"sel AS (SELECT rid, form, option, pos FROM cells WHERE {_SELECTED}),\n"
+              "edges AS (SELECT a.form, a.option AS n1, b.option AS n2, count(*) AS weight\n"
+              "  FROM sel a JOIN sel b ON a.rid = b.rid AND a.pos < b.pos GROUP BY 1, 2, 3)")
+
+OPTION_COOCCURRENCE_SQL = f"WITH {_LONG_CTE},\n{_EDGES_CTE}\nSELECT * FROM edges"
+
+_OPTIONS_VALUES = "options(option) AS (VALUES " + ", ".join(f"('{o}')" for o in OPTIONS) + ")"
+
+
+def _vertices_sql(form: str, score: str, size: str, scaled: bool, extra_cte: str = "") -> str:
+    scaled_col = (", CASE WHEN max(weight) OVER () = min(weight) OVER () THEN 0.0 ELSE "
+                  "(weight - min(weight) OVER ()) / (max(weight) OVER () - min(weight) OVER ()) END AS scaled"
+                  if scaled else "")
+    return f"""
+WITH {_LONG_CTE},
+{_EDGES_CTE},
+{_OPTIONS_VALUES},{extra_cte}
+w AS (SELECT option, sum({score}) AS weight FROM cells WHERE form = '{form}' GROUP BY option),
+deg AS (SELECT option, count(*) AS degree FROM (
+          SELECT n1 AS option FROM edges WHERE form = '{form}'
+          UNION ALL SELECT n2 FROM edges WHERE form = '{form}') GROUP BY option),
+v AS (SELECT o.option, CAST(COALESCE(w.weight, 0) AS BIGINT) AS weight,
+             CAST(COALESCE(deg.degree, 0) AS BIGINT) AS degree
+      FROM options o LEFT JOIN w USING (option) LEFT JOIN deg USING (option))
+SELECT option, weight{scaled_col}, degree, CAST({size} AS BIGINT) AS node_size FROM v
+"""
+
+
+def _band_score_sql(lo: int, hi: int) -> str:
+    num = f"(CASE WHEN regexp_full_match(trim(raw), {_NUMBER}) THEN CAST(trim(raw) AS DOUBLE) END)"
+    return (f"(CASE WHEN {num} = floor({num}) AND {num} BETWEEN {lo} AND {hi} "
+            f"THEN {hi + 1} - {num} ELSE 0 END)")
+
+
+def _signed_sql(v: str) -> str:
+    return f"(CASE WHEN {v} < 6 THEN -5 WHEN {v} > 10 THEN 5 ELSE 0 END)"
+
+
+OPTION_SCORES_TOP_BAND_SQL = _vertices_sql("form_a", _band_score_sql(1, 5), "400 * weight", False)
+OPTION_SCORES_LOW_BAND_SQL = _vertices_sql("form_b", _band_score_sql(11, 15), "400 * weight", False)
+
+_LITERAL_SCORE = (
+    "(CASE WHEN raw IS NULL OR trim(raw) = '' OR trim(raw) = 'n/a' THEN -5 "
+    "WHEN (SELECT is_list FROM lists l WHERE l.option = cells.option) THEN "
+    "  (CASE WHEN strpos(trim(raw), ',') > 0 THEN list_sum(list_transform(string_split(trim(raw), ',')[1:2], "
+    "     lambda t: CASE WHEN regexp_full_match(trim(t), '[+-]?[0-9]+') THEN "
+    + _signed_sql("CAST(trim(t) AS BIGINT)") + " ELSE 0 END)) ELSE 0 END) "
+    "ELSE " + _signed_sql(f"COALESCE(CASE WHEN regexp_full_match(trim(raw), {_NUMBER}) "
+                          "THEN CAST(trim(raw) AS DOUBLE) END, 0)") + " END)")
+
+OPTION_SCORES_SIGNED_SQL = _vertices_sql(
+    "form_c", _LITERAL_SCORE, "200 * degree", True,
+    "\nlists AS (SELECT option, COALESCE(bool_or(strpos(raw, ',') > 0), false) AS is_list "
+    "FROM cells WHERE form = 'form_c' GROUP BY option),")
+
+_RANKS_SCORE = (
+    "COALESCE(list_sum(list_transform(list_filter(list_transform(string_split(trim(raw), ','), "
+    f"lambda t: CASE WHEN regexp_full_match(trim(t), {_NUMBER}) THEN CAST(trim(t) AS DOUBLE) END), "
+    "lambda v: v IS NOT NULL AND v = floor(v) AND v >= 1)[1:2], lambda r: " + _signed_sql("r") + ")), 0)")
+
+OPTION_SCORES_SIGNED_RANKS_SQL = _vertices_sql("form_c", _RANKS_SCORE, "200 * degree", True)
