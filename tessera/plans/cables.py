@@ -214,3 +214,24 @@ FROM cable_tests t LEFT JOIN cable_specs s
   ON lower(rtrim(t.cable_description)) = lower(rtrim(s.cable_description))
  AND lower(rtrim(t.customer)) = lower(rtrim(s.customer))
 """
+
+
+
+def _fails_sql(name: str, kind: str) -> str:
+    t = f"trim(CAST({name} AS VARCHAR))"
+    if kind == BIGINT:
+        ok = f"regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL"
+    elif kind == DOUBLE:
+        ok = f"regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')"
+    else:
+        ok = (f"regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+              f"AND try_strptime({t}, '%m/%d/%Y') IS NOT NULL")
+    return f"{name} IS NOT NULL AND {t} <> '' AND NOT ({ok})"
+
+
+CABLE_TEST_REJECTS_SQL = (
+    "SELECT * FROM (SELECT entry, sample_id, CASE "
+    + " ".join(f"WHEN {_fails_sql(n, k)} THEN '{n}'" for n, k in FIELD_TYPES if k != TEXT)
+    + " END AS reject_column, CASE "
+    + " ".join(f"WHEN {_fails_sql(n, k)} THEN CAST({n} AS VARCHAR)" for n, k in FIELD_TYPES if k != TEXT)
+    + " END AS raw_value FROM cable_tests) WHERE reject_column IS NOT NULL")

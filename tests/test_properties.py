@@ -99,3 +99,10 @@ def test_plans_avoid_pair_products_and_python_rows(spark, root, job):
     plan = buf.getvalue()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, bad
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_and_rejects_hold_every_row_once(spark, folder):
+    root = data_root(folder)
+    n = cables.records(spark, root).count()
+    assert cables.cable_test_ingest(spark, root).count() + cables.cable_test_rejects(spark, root).count() == n
