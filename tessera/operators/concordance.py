@@ -1,15 +1,21 @@
-"""Kendall tau-b without enumerating row pairs or sending all rows to one task.
-
-The sum S = sum over row pairs of sign(dx) * sign(dy) is split in two:
-
-* Rows are reduced to distinct (x, y) cells with counts, then range
-  partitioned on x into blocks (equal x values share a block). Pairs inside
-  a block are counted per block by a divide-and-conquer count in numpy.
-* Pairs across blocks always have x increasing with the block, so each only
-  needs to know whether y rises or falls. The cells are range partitioned on
-  y into chunks (equal y values share a chunk); a table of weights per
-  (chunk, block), bounded by the two partition counts, gives each chunk the
-  weights of all lower chunks, and each chunk counts the rest itself.
+"""Kendall tau-b without enumerating row pairs or sending a large key to one task.
+
+Rows are reduced to distinct (x, y) cells with counts w. Ordering the cells by
+(x, y), the pair sum S = sum of w_i w_j sign(dx) sign(dy) equals
+M - E, where M sums w_i w_j sign(y_j - y_i) over cell pairs i before j in that
+order and E sums w_i w_j over pairs sharing x (counted as rising in M, but
+tied in truth). E is a plain aggregate.
+
+M is split by range partitioning the ordered cells into blocks (cells are
+distinct, so blocks stay balanced even when one x value is very common):
+
+* pairs inside a block are counted per block by a divide-and-conquer count
+  in numpy;
+* pairs across blocks are counted by sweeping the cells in (y, block, x)
+  order, range partitioned into chunks: each cell needs the weight of earlier
+  cells from earlier blocks, which a (chunk, block) weight table - at most
+  ``blocks * blocks`` entries - supplies across chunks. Cells with equal y in
+  earlier blocks are tied, not rising; their share is again a plain aggregate.
 """
 
 from __future__ import annotations
@@ -65,43 +71,32 @@ def _earlier_smaller(pos_order_y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray
 
 
 def _within_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """S over pairs of cells inside one x block."""
+    """M over pairs of cells inside one block, in (x, y) order."""
     pdf = pdf.sort_values(["x", "y"], kind="mergesort")
     y = pdf["y"].to_numpy(dtype=np.float64)
     w = pdf["w"].to_numpy(dtype=np.float64)
     less, equal = _earlier_smaller(y, w)
-    earlier = np.cumsum(w) - w
-    greater = earlier - less - equal
-    ordered_sum = float(np.sum(w * (less - greater)))
-    # Pairs with equal x were counted above with y ascending (all concordant); remove them.
-    g = pdf.groupby("x", sort=False)["w"]
-    same_x = float(((g.sum() ** 2 - g.apply(lambda s: float(np.sum(s.to_numpy() ** 2)))) / 2).sum())
-    return pd.DataFrame({"s": [ordered_sum - same_x]})
+    greater = (np.cumsum(w) - w) - less - equal
+    return pd.DataFrame({"s": [float(np.sum(w * (less - greater)))]})
 
 
-def _across_blocks(base_less: np.ndarray, before_block: np.ndarray):
+def _across_blocks(base: np.ndarray, before_block: np.ndarray):
+    """Per chunk of the (y, block, x) order: sum of w_j * (2 A_j - weight of earlier blocks).
+
+    A_j is the weight of cells before j in that order that lie in an earlier
+    block; ``base[q, b]`` holds the part coming from earlier chunks.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = int(pdf["_yq"].iloc[0])
-        pdf = pdf.sort_values("y", kind="mergesort")
-        y = pdf["y"].to_numpy(dtype=np.float64)
+        pdf = pdf.sort_values(["y", "_xb", "x"], kind="mergesort")
         b = pdf["_xb"].to_numpy(dtype=np.int64)
         w = pdf["w"].to_numpy(dtype=np.float64)
-        m = len(y)
-        starts = np.r_[0, np.flatnonzero(np.diff(y) != 0) + 1]
-        lengths = np.diff(np.r_[starts, m])
-        start = np.repeat(starts, lengths)
-        end = np.repeat(starts + lengths - 1, lengths)
-        less = np.zeros(m)
-        equal = np.zeros(m)
+        a = base[q, b].astype(np.float64)
         for c in np.unique(b):
-            cum = np.cumsum(np.where(b < c, w, 0.0))
+            earlier = np.cumsum(np.where(b < c, w, 0.0)) - np.where(b < c, w, 0.0)
             sel = b == c
-            before = np.where(start[sel] > 0, cum[start[sel] - 1], 0.0)
-            less[sel] = before
-            equal[sel] = cum[end[sel]] - before
-        less += base_less[q, b]
-        greater = before_block[b] - less - equal
-        return pd.DataFrame({"s": [float(np.sum(w * (less - greater)))]})
+            a[sel] += earlier[sel]
+        return pd.DataFrame({"s": [float(np.sum(w * (2 * a - before_block[b])))]})
     return run
 
 
@@ -110,31 +105,41 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, blocks: int | None = None) -> D
 
     tau-b = S / sqrt((P - Tx) * (P - Ty)) with P = n(n-1)/2 and Tx, Ty the
     pairs tied in each column; NULL when n < 2 or a column is constant.
-    ``blocks`` sets both the number of x blocks and of y chunks; the
-    per-(chunk, block) weight table read by the driver has at most
-    ``blocks * blocks`` rows.
+    ``blocks`` (default: shuffle partitions, at most 256) sets the number of
+    blocks and of chunks; the driver reads one weight per (chunk, block).
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    k = blocks or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    k = blocks or min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 256)
     used = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()) \
         .select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     cells = used.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    xcut = cells.repartitionByRange(k, "x").withColumn("_xb", F.spark_partition_id()) \
+    by_x = cells.repartitionByRange(k, "x", "y").withColumn("_xb", F.spark_partition_id()) \
         .checkpoint(eager=True)
-    ycut = xcut.repartitionByRange(k, "y").withColumn("_yq", F.spark_partition_id()) \
+    by_y = by_x.repartitionByRange(k, "y", "_xb", "x").withColumn("_yq", F.spark_partition_id()) \
         .checkpoint(eager=True)
-    totals = ycut.groupBy("_yq", "_xb").agg(F.sum("w").alias("w")).collect()
     grid = np.zeros((k, k))
-    for r in totals:
+    for r in by_y.groupBy("_yq", "_xb").agg(F.sum("w").alias("w")).collect():
         grid[r["_yq"], r["_xb"]] = r["w"]
-    below = np.cumsum(grid, axis=0) - grid                      # chunks strictly lower
-    base_less = np.cumsum(below, axis=1) - below                # ... and blocks strictly earlier
+    lower_chunks = np.cumsum(grid, axis=0) - grid
+    base = np.cumsum(lower_chunks, axis=1) - lower_chunks
     block_tot = grid.sum(axis=0)
     before_block = np.cumsum(block_tot) - block_tot
-    within = xcut.groupBy("_xb").applyInPandas(_within_block, "s double")
-    across = ycut.groupBy("_yq").applyInPandas(_across_blocks(base_less, before_block), "s double")
-    s = within.unionByName(across).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
+
+    within = by_x.groupBy("_xb").applyInPandas(_within_block, "s double")
+    across = by_y.groupBy("_yq").applyInPandas(_across_blocks(base, before_block), "s double")
+    rising = within.unionByName(across).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
+
+    def shared_pairs(key: list[str], group: str):
+        # Sum over groups of ``group`` of the pair products of their ``key`` sub-totals.
+        parts = by_y.groupBy(*key).agg(F.sum("w").alias("t"))
+        per = parts.groupBy(group).agg(((F.pow(F.sum("t"), 2) - F.sum(F.col("t") * F.col("t"))) / 2)
+                                       .alias("p"))
+        return per.agg(F.coalesce(F.sum("p"), F.lit(0.0))).scalar()
+
+    same_x = shared_pairs(["x", "y"], "x")
+    same_y_across = shared_pairs(["y", "_xb"], "y")
+    s = rising - same_x - same_y_across
 
     def ties(c: str):
         counts = used.groupBy(c).agg(F.count(F.lit(1)).cast("double").alias("c"))

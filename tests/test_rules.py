@@ -145,3 +145,27 @@ def test_lifecycle_worked_example(spark):
     assert round(a.pv_replacement, 2) == 443369876.14
     assert b.pv_replacement is None and b.total_rejuvenation is None
     assert math.isclose(b.pv_rejuvenation, 0.5 * 1050000000.0 * 0.55 + 1050000000.0 * 0.55 * 0.05 / 100)
+
+
+def _kendall_brute(xs, ys):
+    n = len(xs)
+    s = sum(((xs[i] > xs[j]) - (xs[i] < xs[j])) * ((ys[i] > ys[j]) - (ys[i] < ys[j]))
+            for i in range(n) for j in range(i + 1, n))
+    pairs = n * (n - 1) / 2
+    tx = sum(c * (c - 1) / 2 for c in pd.Series(xs).value_counts())
+    ty = sum(c * (c - 1) / 2 for c in pd.Series(ys).value_counts())
+    return s / math.sqrt((pairs - tx) * (pairs - ty))
+
+
+def test_kendall_matches_brute_force_with_hot_keys(spark):
+    from tessera.operators.concordance import kendall_tau_b
+    # One x value holds a third of the rows with distinct y; one y value is shared by many x.
+    xs = [7.0] * 40 + [float(i % 9) for i in range(50)] + [float(i % 13) for i in range(30)]
+    ys = [float((i * 7) % 40) for i in range(40)] + [float((i * 5) % 11) for i in range(50)] + [3.0] * 30
+    df = spark.createDataFrame(list(zip(xs, ys)) + [(None, 1.0), (2.0, None)], "x double, y double")
+    expected = _kendall_brute(xs, ys)
+    for blocks in (1, 4, 7):
+        got = kendall_tau_b(df, "x", "y", blocks=blocks).collect()[0]
+        assert got.n == len(xs) and math.isclose(got.kendall_tau_b, expected, rel_tol=1e-12)
+    constant = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
+    assert kendall_tau_b(constant, "x", "y", blocks=2).collect()[0].kendall_tau_b is None
