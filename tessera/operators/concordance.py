@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import clamp
 from tessera.sources.workspace import ensure_checkpoint_dir
 
 # Executors receive this module's functions by value, so they need not have the package installed.
@@ -150,4 +151,4 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, blocks: int | None = None) -> D
     den = (pairs - ties("x")) * (pairs - ties("y"))
     tau = F.when((n >= 2) & (den > 0), s / F.sqrt(den))
     counted = used.agg(F.count(F.lit(1)).alias("n"))
-    return counted.select("n", F.least(F.greatest(tau, F.lit(-1.0)), F.lit(1.0)).alias("kendall_tau_b"))
+    return counted.select("n", clamp(tau, -1.0, 1.0).alias("kendall_tau_b"))

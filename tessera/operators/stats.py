@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import clamp
 from tessera.operators.ordinals import ordinal_within
 
 
@@ -43,7 +44,7 @@ def _pearson(a: str, b: str) -> Column:
                         & (F.min(F.when(both, F.col(b))) < F.max(F.when(both, F.col(b)))), F.lit(False))
     if a == b:
         return F.when(varies, F.lit(1.0))
-    return F.when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when(varies, clamp(r, -1.0, 1.0))
 
 
 def pearson(a: str, b: str) -> Column:
@@ -79,7 +80,7 @@ def corr_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     varies = F.coalesce(F.col("_vx") & F.col("_vy"), F.lit(False))
     corr = F.when(~varies, F.lit(None).cast("double")) \
         .when(F.col("col_a") == F.col("col_b"), F.lit(1.0)) \
-        .otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+        .otherwise(clamp(r, -1.0, 1.0))
     upper = sums.select("col_a", "col_b", corr.alias("corr"))
     lower = upper.where(F.col("col_a") != F.col("col_b")) \
         .select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
@@ -162,7 +163,8 @@ def equal_width_bin(c: str, bins: int) -> Column:
     """Bin 1..``bins`` of ``c`` between its attached bounds; the maximum lands in the last bin."""
     lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
     raw = F.floor((F.col(c) - lo) / (hi - lo) * F.lit(bins)) + 1
-    return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
+    binned = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
+    return F.when(F.col(c).isNotNull(), binned).cast("int")
 
 
 def scatter_bins(df: DataFrame, x: str, y: str, bins: int,
@@ -218,7 +220,7 @@ def spearman(df: DataFrame, x: str, y: str, partitions: int | None = None) -> Da
     vy = F.sum(w * F.col("_ry") * F.col("_ry")) - m2
     rho = F.try_divide(cov, F.sqrt(vx * vy))
     out = ranked.agg(n.cast("long").alias("n"), vx.alias("_vx"), vy.alias("_vy"),
-                     F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0)).alias("spearman"))
+                     clamp(rho, -1.0, 1.0).alias("spearman"))
     # Ranks are exact multiples of one half, so a constant column has zero spread up to rounding.
     tiny = F.lit(1e-9) * F.pow(F.col("n").cast("double"), 3)
     return out.select("n", F.when((F.col("n") >= 2) & (F.col("_vx") > tiny) & (F.col("_vy") > tiny),

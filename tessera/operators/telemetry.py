@@ -123,4 +123,5 @@ def approx_distance(dx: Column, dy: Column) -> Column:
     """Integer distance estimate: floor(246 * max / 256) + floor(104 * min / 256) of |dx|, |dy|."""
     hi = F.greatest(F.abs(dx), F.abs(dy)).cast("long")
     lo = F.least(F.abs(dx), F.abs(dy)).cast("long")
-    return (F.floor(hi * 246 / 256) + F.floor(lo * 104 / 256)).cast("int")
+    return F.when(dx.isNotNull() & dy.isNotNull(),
+                  F.floor(hi * 246 / 256) + F.floor(lo * 104 / 256)).cast("int")

@@ -169,3 +169,12 @@ def test_kendall_matches_brute_force_with_hot_keys(spark):
         assert got.n == len(xs) and math.isclose(got.kendall_tau_b, expected, rel_tol=1e-12)
     constant = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
     assert kendall_tau_b(constant, "x", "y", blocks=2).collect()[0].kendall_tau_b is None
+
+
+def test_undefined_statistics_stay_null(spark):
+    from tessera.operators.stats import equal_width_bin, with_bounds
+    constant = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "x double, y double")
+    assert spearman(constant, "x", "y", partitions=2).collect()[0].spearman is None
+    values = spark.createDataFrame([(0.0,), (10.0,), (None,), (5.0,)], "v double")
+    got = [r[0] for r in with_bounds(values, ["v"]).select(equal_width_bin("v", 20)).collect()]
+    assert got == [1, 20, None, 11]
