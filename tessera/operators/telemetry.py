@@ -32,14 +32,17 @@ def time_segment(ts: str = "ts", seconds: int = 60) -> Column:
 
 
 def with_previous(df: DataFrame, values: list[str], key: str = "device_id",
-                  order: tuple[str, ...] = ("ts", "seq"), segment_seconds: int = 60) -> DataFrame:
-    """Add ``prev_<v>`` for each value: the device's immediately preceding reading by (ts, seq).
-
-    The window runs per (device, time segment of ``segment_seconds``), so one
-    task holds at most one device's readings of one segment, and the bridge
-    between segments holds at most one row per segment of a device's history.
+                  order: tuple[str, ...] = ("ts", "seq"), segment_seconds: int = 60,
+                  copies_of: list[str] | None = ("seq",)) -> DataFrame:
+    """Distinct readings with ``prev_<v>``: the device's immediately preceding reading by (ts, seq).
+
+    Rows equal in (device, seq) are taken as copies and kept once. The window
+    runs per (device, time segment of ``segment_seconds``), so one task holds
+    at most one device's readings of one segment, and the bridge between
+    segments holds at most one row per segment of a device's history.
     """
-    return previous_values(df, key, list(order), values, time_segment(order[0], segment_seconds))
+    return previous_values(df, key, list(order), values, time_segment(order[0], segment_seconds),
+                           copies_of=list(copies_of) if copies_of else None)
 
 
 def jump_flag(value: str, prev: str, delta: float) -> Column:

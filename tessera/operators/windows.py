@@ -25,24 +25,31 @@ def running_total(df: DataFrame, partition: list[str], order: str, value: Column
 
 
 def previous_values(df: DataFrame, key: str, order: list[str], values: list[str],
-                    segment: Column, prefix: str = "prev_") -> DataFrame:
+                    segment: Column, prefix: str = "prev_",
+                    copies_of: list[str] | None = None) -> DataFrame:
     """Add ``prefix + v``: each value of the row just before this one within ``key`` by ``order``.
 
     A single key can hold a large share of all rows, so rows are windowed per
     (key, segment) instead of per key. ``segment`` must not decrease along
-    ``order`` (for example an hour bucket of the timestamp that leads
+    ``order`` (for example a time bucket of the timestamp that leads
     ``order``). The first row of a segment takes the last row of the key's
-    previous non-empty segment, found from a one-row-per-segment table.
-    ``order`` must be unique within a key.
+    previous non-empty segment, from a one-row-per-segment table built with a
+    map-side ``max_by`` aggregate. ``order`` must be unique within a key.
+
+    ``copies_of`` names columns (with ``key``) on which equal rows are exact
+    copies; one row per such group is kept. The rows are shuffled once, by
+    (key, segment), and deduplicated and windowed in place.
     """
     seg = "_segment"
-    rows = df.withColumn(seg, segment)
+    rows = df.withColumn(seg, segment).repartition(key, seg)
+    if copies_of:
+        rows = rows.dropDuplicates([key, seg, *copies_of])
     w = Window.partitionBy(key, seg).orderBy(*order)
-    rows = rows.withColumn("_rn", F.row_number().over(w)) \
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    rows = rows.withColumn("_rn", F.row_number().over(w))
     for v in values:
         rows = rows.withColumn(prefix + v, F.lag(v).over(w))
-    lasts = rows.where("_is_last").select(key, seg, F.struct(*values).alias("_last"))
+    lasts = df.withColumn(seg, segment).groupBy(key, seg) \
+        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
     by_segment = Window.partitionBy(key).orderBy(seg)
     carry = lasts.select(F.col(key).alias("_ckey"), F.col(seg).alias("_cseg"),
                          F.lag("_last").over(by_segment).alias("_carry"))
@@ -50,7 +57,7 @@ def previous_values(df: DataFrame, key: str, order: list[str], values: list[str]
     for v in values:
         joined = joined.withColumn(
             prefix + v, F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(prefix + v)))
-    return joined.drop(seg, "_rn", "_is_last", "_ckey", "_cseg", "_carry")
+    return joined.drop(seg, "_rn", "_ckey", "_cseg", "_carry")
 
 
 def keep_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:

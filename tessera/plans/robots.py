@@ -31,7 +31,7 @@ def robot_heading_check(spark: SparkSession, root: str,
 
 def steps(df: DataFrame, segment_seconds: int = 60) -> DataFrame:
     """Offsets, bearing and distances of each move from the device's previous pose."""
-    p = with_previous(distinct_readings(df), ["x", "y"], segment_seconds=segment_seconds)
+    p = with_previous(df, ["x", "y"], segment_seconds=segment_seconds)
     dx = (F.col("x") - F.col("prev_x")).cast("int")
     dy = (F.col("y") - F.col("prev_y")).cast("int")
     return p.select("device_id", "seq", "ts", dx.alias("dx"), dy.alias("dy")).select(

@@ -45,7 +45,8 @@ def sonar_proximity_alerts(spark: SparkSession, root: str,
 
 def jumps(df: DataFrame, delta: float = JUMP_CM, segment_seconds: int = 60) -> DataFrame:
     """Distinct readings with the previous reading's distance and the jump flag."""
-    with_prev = with_previous(distances(df), ["distance_cm"], segment_seconds=segment_seconds)
+    readings_with_distance = df.select("device_id", "seq", "ts", echo_distance().alias("distance_cm"))
+    with_prev = with_previous(readings_with_distance, ["distance_cm"], segment_seconds=segment_seconds)
     return with_prev.select("device_id", "seq", "ts", "distance_cm", "prev_distance_cm",
                             jump_flag("distance_cm", "prev_distance_cm", delta).alias("is_jump"))
 
