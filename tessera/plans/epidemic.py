@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,15 +34,21 @@ def coverage_rows(case_reports: DataFrame, vaccination_reports: DataFrame) -> Da
 
     Inner join on exact location and date; rows without a continent (group
     rows) are dropped. The running sum is taken per location over dates, with
-    rows of one date sharing a value.
+    rows of one date sharing a value. A date's share of the sum is
+    (its case rows) x (sum of its vaccinations), so the daily totals come from
+    two map-side aggregates and the large join is computed only once.
     """
     c = case_reports.where(F.col("continent").isNotNull()) \
         .select("continent", *KEYS, "population")
     v = vaccination_reports.select(*KEYS, whole_number("new_vaccinations").alias("new_vaccinations"))
     joined = c.join(v, KEYS, "inner")
-    with_total = running_total(joined, ["location"], "report_date", "new_vaccinations",
-                               "rolling_vaccinated")
-    return with_total.select(
+    case_days = c.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_cases"))
+    vacc_days = v.groupBy(*KEYS).agg(F.sum("new_vaccinations").alias("_vacc"))
+    daily = case_days.join(vacc_days, KEYS, "inner") \
+        .select(*KEYS, (F.col("_cases") * F.col("_vacc")).alias("_day"))
+    running = daily.select(*KEYS, F.sum("_day").over(
+        Window.partitionBy("location").orderBy("report_date")).alias("rolling_vaccinated"))
+    return joined.join(running, KEYS, "inner").select(
         "continent", "location", "report_date", "population", "new_vaccinations",
         "rolling_vaccinated",
         percent("rolling_vaccinated", "population").alias("pct_vaccinated"))
