@@ -39,25 +39,37 @@ def _form(spark: SparkSession, root: str, form: str) -> DataFrame:
     return ballots(spark, root).where(F.col("form") == form)
 
 
-def _write_graph(spark: SparkSession, vertices: DataFrame, edges: DataFrame, out_dir: str,
-                 name: str) -> DataFrame:
-    write_table(edges, f"{out_dir}/{name}_edges")
-    write_table(vertices, f"{out_dir}/{name}_vertices")
-    return spark.read.schema(vertices.schema).parquet(f"{out_dir}/{name}_vertices")
+def _stored_edges(spark: SparkSession, edges: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write the edge table under ``out_dir`` and return the stored copy (or ``edges`` when None)."""
+    if out_dir is None:
+        return edges
+    path = f"{out_dir}/{name}_edges"
+    write_table(edges, path)
+    return spark.read.schema(edges.schema).parquet(path)
+
+
+def _stored_vertices(spark: SparkSession, vertices: DataFrame, out_dir: str | None,
+                     name: str) -> DataFrame:
+    if out_dir is None:
+        return vertices
+    path = f"{out_dir}/{name}_vertices"
+    write_table(vertices, path)
+    return spark.read.schema(vertices.schema).parquet(path)
 
 
 def band_graph(spark: SparkSession, root: str, form: str, lo: int, hi: int,
                out_dir: str) -> DataFrame:
     """Vertex table of a band-scored form: option, weight, degree and node_size = 400 * weight.
 
-    The form's edge table and vertex table are written under ``out_dir``.
+    The form's edge table is written under ``out_dir`` first and degrees are
+    read from it; the vertex table is written beside it.
     """
     rows = _form(spark, root, form)
-    edges = selected_pairs(rows, OPTIONS, [])
+    edges = _stored_edges(spark, selected_pairs(rows, OPTIONS, []), out_dir, form)
     weights = column_sums(rows, OPTIONS, band_score(lo, hi))
     vertices = degrees(edges, weights).select(
         "option", "weight", "degree", (F.col("weight") * 400).cast("long").alias("node_size"))
-    return _write_graph(spark, vertices, edges, out_dir, form)
+    return _stored_vertices(spark, vertices, out_dir, form)
 
 
 def option_scores_top_band(spark: SparkSession, root: str) -> DataFrame:
@@ -88,13 +100,12 @@ def signed_weights(rows: DataFrame, mode: str = "literal") -> DataFrame:
 def signed_graph(spark: SparkSession, root: str, mode: str, out_dir: str | None) -> DataFrame:
     """Vertex table of the ``form_c`` graph: weight, scaled weight, degree, node_size = 200 * degree."""
     rows = _form(spark, root, "form_c")
-    edges = selected_pairs(rows, OPTIONS, [])
+    name = f"form_c_{mode}"
+    edges = _stored_edges(spark, selected_pairs(rows, OPTIONS, []), out_dir, name)
     scored = min_max_scale(signed_weights(rows, mode), "weight", "scaled")
     vertices = degrees(edges, scored).select(
         "option", "weight", "scaled", "degree", (F.col("degree") * 200).cast("long").alias("node_size"))
-    if out_dir is None:
-        return vertices
-    return _write_graph(spark, vertices, edges, out_dir, f"form_c_{mode}")
+    return _stored_vertices(spark, vertices, out_dir, name)
 
 
 def option_scores_signed(spark: SparkSession, root: str) -> DataFrame:
