@@ -9,9 +9,7 @@ counts turns the local numbers into global ones.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.sources.workspace import ensure_checkpoint_dir
@@ -23,10 +21,6 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def ordinal_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str,
                    partitions: int | None = None, few_groups: bool = False) -> DataFrame:
     """Add ``out``: the 1-based place of each row within its group in ``order_cols``.

@@ -77,3 +77,19 @@ def peer_candidates(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame
     return pairs.select(
         F.col("_akey").alias(key), F.col("_aid").alias(id_col), F.col("_bid").alias(f"peer_{id_col}"),
         F.col("_bval").alias("peer_value"), F.coalesce("_aval", "_bval").alias("filled_value"))
+
+
+def assign_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str],
+               partitions: int | None = None) -> DataFrame:
+    """Number ``new`` rows from the next free ``id_col`` of ``existing``, in ``order``.
+
+    The next id is the largest existing id plus one (1 when there is none);
+    rows are numbered by a range-partitioned ordinal, so the batch is never
+    gathered into one task. Rows tied on ``order`` get distinct ids in an
+    arbitrary order. Assumes one writer allocates ids at a time.
+    """
+    from tessera.operators.ordinals import ordinal_within
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    numbered = ordinal_within(new.drop(id_col) if id_col in new.columns else new, [], order, "_ord",
+                              partitions=partitions, few_groups=True)
+    return numbered.withColumn(id_col, base + F.col("_ord")).drop("_ord")

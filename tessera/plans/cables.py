@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import compose_key, decimal_number
 from tessera.operators.quality import BIGINT, DATE, DOUBLE, TEXT, split_typed
 from tessera.operators.relational import (
-    dependent_values, distinct_values, is_small, lookup_join,
+    assign_ids, dependent_values, distinct_values, is_small, lookup_join,
 )
 from tessera.sources import append_rows, materialize, read_table, run_folder
 from tessera.sources.schemas import CABLE_LIMITS, CABLE_TEST_FIELDS
@@ -155,6 +155,18 @@ def cable_report_export(spark: SparkSession, root: str) -> DataFrame:
                           run_folder(spark, "cable_report_export"))
 
 
+def cable_entry_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with a record number: staged records (no entry yet) are numbered
+    from the next free entry, in sample_id order (then the other cells in sheet order)."""
+    recs = records(spark, root)
+    staged = recs.where(F.col("entry").isNull())
+    order = ["sample_id"] + [f for f in CABLE_TEST_FIELDS if f not in ("entry", "sample_id")]
+    numbered = assign_ids(staged, recs, "entry", order)
+    kept = recs.where(F.col("entry").isNotNull())
+    return kept.select("entry", "sample_id", F.lit(False).alias("staged")).unionByName(
+        numbered.select("entry", "sample_id", F.lit(True).alias("staged")))
+
+
 def pending_reports(spark: SparkSession, root: str) -> DataFrame:
     """Valid report ids not written yet, with their record counts."""
     s = report_status(records(spark, root), report_log(spark, root))
@@ -235,3 +247,28 @@ CABLE_TEST_REJECTS_SQL = (
     + " END AS reject_column, CASE "
     + " ".join(f"WHEN {_fails_sql(n, k)} THEN CAST({n} AS VARCHAR)" for n, k in FIELD_TYPES if k != TEXT)
     + " END AS raw_value FROM cable_tests) WHERE reject_column IS NOT NULL")
+
+
+
+def _typed_sql(name: str, kind: str) -> str:
+    t = f"NULLIF(trim(CAST({name} AS VARCHAR)), '')"
+    if kind == BIGINT:
+        return f"TRY_CAST({t} AS BIGINT) AS {name}"
+    if kind == DOUBLE:
+        return f"TRY_CAST({t} AS DOUBLE) AS {name}"
+    if kind == DATE:
+        return f"CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) AS {name}"
+    return name
+
+
+CABLE_TEST_INGEST_SQL = (
+    "SELECT " + ", ".join(_typed_sql(n, k) for n, k in FIELD_TYPES) + " FROM cable_tests WHERE NOT ("
+    + " OR ".join(f"COALESCE({_fails_sql(n, k)}, false)" for n, k in FIELD_TYPES if k != TEXT) + ")")
+
+
+CABLE_ENTRY_NUMBERS_SQL = (
+    "SELECT entry, sample_id, false AS staged FROM cable_tests WHERE entry IS NOT NULL\nUNION ALL\n"
+    "SELECT (SELECT COALESCE(max(entry), 0) FROM cable_tests) + row_number() OVER (ORDER BY "
+    + ", ".join(f"{f} NULLS FIRST" for f in ["sample_id"] + [f for f in CABLE_TEST_FIELDS
+                                                          if f not in ("entry", "sample_id")])
+    + ") AS entry, sample_id, true AS staged FROM cable_tests WHERE entry IS NULL")

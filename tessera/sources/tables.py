@@ -50,3 +50,15 @@ def read_database(spark: SparkSession, url: str, table: str, column: str,
         url=url, table=table, column=column, lowerBound=lower, upperBound=upper,
         numPartitions=num_partitions, properties=dict(properties or {}),
     )
+
+
+def read_positional_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Read a sheet export, binding its cells to ``names`` by position after one header row.
+
+    Every cell is read as text (typing is a separate, checked step); the
+    header's own labels are ignored, so exported titles with symbols or
+    trailing spaces do not matter. A row with fewer cells gets NULLs.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return (spark.read.option("header", True).option("enforceSchema", True)
+            .option("escape", '"').option("mode", "PERMISSIVE").schema(schema).csv(path))

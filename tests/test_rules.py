@@ -178,3 +178,23 @@ def test_undefined_statistics_stay_null(spark):
     values = spark.createDataFrame([(0.0,), (10.0,), (None,), (5.0,)], "v double")
     got = [r[0] for r in with_bounds(values, ["v"]).select(equal_width_bin("v", 20)).collect()]
     assert got == [1, 20, None, 11]
+
+
+def test_assign_ids_continue_after_existing(spark):
+    from tessera.operators.relational import assign_ids
+    existing = spark.createDataFrame([(3,), (9,), (4,), (None,)], "entry long")
+    new = spark.createDataFrame([("c",), ("a",), ("b",)], "name string")
+    got = sorted((r.name, r.entry) for r in assign_ids(new, existing, "entry", ["name"], partitions=2).collect())
+    assert got == [("a", 10), ("b", 11), ("c", 12)]
+    empty = spark.createDataFrame([], "entry long")
+    assert sorted(r.entry for r in assign_ids(new, empty, "entry", ["name"]).collect()) == [1, 2, 3]
+
+
+def test_positional_csv_binding(spark, scratch):
+    from tessera.sources import read_positional_csv
+    # A made-up sheet export whose header labels carry symbols and a trailing space.
+    path = f"{scratch}/sheet.csv"
+    with open(path, "w") as fh:
+        fh.write('Entry,Project #,Comments \n1,24-117,"ok, with comma"\n2,25-002\n')
+    got = [tuple(r) for r in read_positional_csv(spark, path, ["entry", "project", "comments"]).collect()]
+    assert got == [("1", "24-117", "ok, with comma"), ("2", "25-002", None)]
