@@ -105,3 +105,24 @@ SELECT scenario_id, CAST(t.i AS INTEGER) AS year,
          / power(1 + discount_rate, t.i) AS discounted
 FROM cost_scenarios, LATERAL (SELECT unnest(range(1, len(failure_pct) + 1)) AS i) t
 """
+
+
+def _pv_sql(arr: str, scale: str) -> str:
+    return (f"CASE WHEN list_count({arr}) = len({arr}) THEN list_sum(list_transform({arr}, "
+            f"lambda v, t: {scale} * v / power(1 + discount_rate, t))) END")
+
+
+_BASE_SQL = "candidates * mean_length * unit_cost"
+_PV_REPLACEMENT_SQL = _pv_sql("replacement_share", f"{_BASE_SQL} * reject_rate")
+_PV_REJUVENATION_SQL = (f"cost_ratio * {_BASE_SQL} * accept_rate + "
+                        + _pv_sql("failure_pct", f"{_BASE_SQL} * accept_rate / 100"))
+
+LIFECYCLE_COST_SQL = f"""
+SELECT scenario_id, {_BASE_SQL} AS full_replacement,
+       CAST({_PV_REPLACEMENT_SQL} AS DOUBLE) AS pv_replacement,
+       cost_ratio * {_BASE_SQL} * accept_rate AS initial_rejuvenation,
+       CAST({_PV_REJUVENATION_SQL} AS DOUBLE) AS pv_rejuvenation,
+       CAST(outage + reliability + ({_PV_REPLACEMENT_SQL}) + ({_PV_REJUVENATION_SQL}) AS DOUBLE)
+         AS total_rejuvenation
+FROM cost_scenarios
+"""
