@@ -272,3 +272,13 @@ CABLE_ENTRY_NUMBERS_SQL = (
     + ", ".join(f"{f} NULLS FIRST" for f in ["sample_id"] + [f for f in CABLE_TEST_FIELDS
                                                           if f not in ("entry", "sample_id")])
     + ") AS entry, sample_id, true AS staged FROM cable_tests WHERE entry IS NULL")
+
+
+CABLE_REPORT_EXPORT_SQL = f"""
+SELECT report_id, entry, sample_id,
+       CASE WHEN overall_task IS NULL OR overall_task = '' THEN 'missing task'
+            WHEN project IS NULL OR project NOT IN ({_ALLOWED_SQL}) THEN 'unknown project'
+            WHEN report_id IN (SELECT report_id FROM report_log) THEN 'exists'
+            ELSE 'written' END AS status
+FROM (SELECT *, COALESCE(project, '') || '-' || COALESCE(overall_task, '') AS report_id FROM cable_tests)
+"""

@@ -106,3 +106,17 @@ def test_ingest_and_rejects_hold_every_row_once(spark, folder):
     root = data_root(folder)
     n = cables.records(spark, root).count()
     assert cables.cable_test_ingest(spark, root).count() + cables.cable_test_rejects(spark, root).count() == n
+
+
+def test_report_export_writes_each_report_once(spark, root, scratch):
+    recs, log = cables.records(spark, root), cables.report_log(spark, root)
+    first = cables.export_reports(spark, recs, log, scratch)
+    new_ids = {r.report_id for r in first.where(F.col("status") == "written").select("report_id").collect()}
+    reports = spark.read.parquet(f"{scratch}/reports")
+    assert {r.report_id for r in reports.select("report_id").distinct().collect()} == new_ids
+    assert len(reports.columns) == 1 + 71
+    second = cables.export_reports(spark, recs, log, scratch)
+    assert second.where(F.col("status") == "written").count() == 0
+    assert spark.read.parquet(f"{scratch}/reports").count() == reports.count()
+    logged = [r.report_id for r in spark.read.parquet(f"{scratch}/report_log").collect()]
+    assert sorted(logged) == sorted(new_ids)
