@@ -184,6 +184,23 @@ def task_pick_list(spark: SparkSession, root: str, project: str = "24-117") -> D
     return dependent_values(records(spark, root), "project", project, "overall_task")
 
 
+# Records of one project and overall task, as the report form pulls them after both picks.
+TASK_RECORDS_QUERY = """
+SELECT * FROM {records}
+WHERE project = :project AND overall_task = :task
+"""
+
+
+def cable_task_records(spark: SparkSession, root: str, project: str = "24-117",
+                       task: str = "T1") -> DataFrame:
+    """All records of one project and overall task (exact match), by a parameterised query.
+
+    The values are bound as query parameters, never pasted into the text.
+    """
+    return spark.sql(TASK_RECORDS_QUERY, args={"project": project, "task": task},
+                     records=records(spark, root))
+
+
 def next_entry_id(spark: SparkSession, root: str) -> DataFrame:
     """Largest record number plus one; NULL when no record is numbered."""
     return records(spark, root).agg((F.max("entry") + 1).alias("next_entry"))
@@ -282,3 +299,6 @@ SELECT report_id, entry, sample_id,
             ELSE 'written' END AS status
 FROM (SELECT *, COALESCE(project, '') || '-' || COALESCE(overall_task, '') AS report_id FROM cable_tests)
 """
+
+
+CABLE_TASK_RECORDS_SQL = "SELECT * FROM cable_tests WHERE project = '24-117' AND overall_task = 'T1'"
