@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from tessera.sources.workspace import ensure_checkpoint_dir
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """Range partition on ``keys``.
+
+    Without an explicit count, adaptive execution may merge neighbouring
+    ranges of small data; merged partitions are still contiguous ranges in
+    key order, which is all the numbering below relies on.
+    """
     if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(partitions, *keys)
+    return df.repartitionByRange(*keys)
 
 
 def ordinal_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str,
@@ -32,9 +38,8 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ``partitions + groups`` rows, is then broadcast instead of shuffled.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, partitions)
     keys = [*group_cols, *order_cols]
-    ranged = (df.repartitionByRange(n, *keys)
+    ranged = (_range_partitioned(df, keys, partitions)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
@@ -65,9 +70,8 @@ def prefix_sum_within(df: DataFrame, group_cols: list[str], order_col: str, weig
     Rows must be unique in (group, order). The sum excludes the row itself.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, partitions)
     keys = [*group_cols, order_col]
-    ranged = (df.repartitionByRange(n, *keys)
+    ranged = (_range_partitioned(df, keys, partitions)
               .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum(weight).alias("_w"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

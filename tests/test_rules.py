@@ -67,8 +67,9 @@ def test_ordinal_within_matches_brute_force(spark):
     # A hot group (g = 0) holding most rows, plus NULL group keys.
     rows = [(0, i) for i in range(300)] + [(1, i) for i in range(5)] + [(None, i) for i in range(4)]
     df = spark.createDataFrame(rows, "g int, o int")
-    got = {(r.g, r.o): r.n for r in ordinal_within(df, ["g"], ["o"], "n", partitions=7).collect()}
-    assert all(got[(g, o)] == o + 1 for g, o in rows)
+    for partitions in (7, None):
+        got = {(r.g, r.o): r.n for r in ordinal_within(df, ["g"], ["o"], "n", partitions=partitions).collect()}
+        assert all(got[(g, o)] == o + 1 for g, o in rows)
 
 
 def test_previous_values_across_segments(spark):
