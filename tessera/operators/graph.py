@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
@@ -49,24 +49,18 @@ def selected_pairs(df: DataFrame, options: list[str], by: list[str]) -> DataFram
                          F.element_at(names, F.col("p2")).alias("n2"), "weight")
 
 
-def option_frame(spark: SparkSession, options: list[str]) -> DataFrame:
-    """The option list as a frame (option, option_pos)."""
-    return spark.createDataFrame([(o, i + 1) for i, o in enumerate(options)],
-                                 "option string, option_pos int")
-
-
-def column_sums(df: DataFrame, options: list[str], score, extra: dict | None = None) -> DataFrame:
+def column_sums(df: DataFrame, options: list[str], score,
+                per_option: list[DataFrame] | None = None) -> DataFrame:
     """(option, weight): the sum of ``score(cell)`` down each option column, 0 when empty.
 
     Cells are turned into one (option, raw) row each and grouped by option, so
     a single scoring expression serves all columns and each task sends one
-    partial sum per option. ``extra`` maps a column name to a per-option frame
-    (option, value) joined in before scoring, for rules that depend on the column.
+    partial sum per option. ``per_option`` frames, keyed by ``option`` (one
+    row per option), are joined in first for rules that depend on the column.
     """
     long = to_long(df, [], options)
-    if extra:
-        for flags in extra.values():
-            long = long.join(F.broadcast(flags), "option", "left")
+    for lookup in per_option or []:
+        long = long.join(F.broadcast(lookup), "option", "left")
     sums = long.groupBy("option").agg(F.sum(score(F.col("raw"))).alias("weight"))
     every = df.sparkSession.createDataFrame([(o,) for o in options], "option string")
     return every.join(F.broadcast(sums), "option", "left").select(

@@ -94,7 +94,7 @@ def signed_weights(rows: DataFrame, mode: str = "literal") -> DataFrame:
         return column_sums(rows, OPTIONS, signed_score_ranks)
     flags = list_columns(rows, OPTIONS)
     return column_sums(rows, OPTIONS, signed_score_literal(F.coalesce(F.col("is_list"), F.lit(False))),
-                       extra={"is_list": flags})
+                       per_option=[flags])
 
 
 def signed_graph(spark: SparkSession, root: str, mode: str, out_dir: str | None) -> DataFrame:
