@@ -34,25 +34,21 @@ def null_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*entries)))
 
 
-def _pearson(a: str, b: str) -> Column:
-    sxy = F.regr_sxy(F.col(b), F.col(a))
-    sxx = F.regr_sxx(F.col(b), F.col(a))
-    syy = F.regr_syy(F.col(b), F.col(a))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    varies = F.coalesce((F.min(F.when(both, F.col(a))) < F.max(F.when(both, F.col(a))))
-                        & (F.min(F.when(both, F.col(b))) < F.max(F.when(both, F.col(b)))), F.lit(False))
-    if a == b:
-        return F.when(varies, F.lit(1.0))
-    return F.when(varies, clamp(r, -1.0, 1.0))
-
-
 def pearson(a: str, b: str) -> Column:
     """Pearson correlation of two numeric columns over rows where both are present.
 
-    NULL with fewer than two such rows or when either column is constant over them.
+    NULL with fewer than two such rows or when either column is constant over
+    them; constancy is checked exactly (min below max), since merged sums of
+    squares can keep rounding noise for a constant column.
     """
-    return _pearson(a, b)
+    x, y = F.col(a), F.col(b)
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both = x.isNotNull() & y.isNotNull()
+    varies = F.coalesce((F.min(F.when(both, x)) < F.max(F.when(both, x)))
+                        & (F.min(F.when(both, y)) < F.max(F.when(both, y))), F.lit(False))
+    if a == b:
+        return F.when(varies, F.lit(1.0))
+    return F.when(varies, clamp(r, -1.0, 1.0))
 
 
 def corr_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -139,7 +135,7 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     xs, ys = F.col(x), F.col(y)
     both = xs.isNotNull() & ys.isNotNull()
     defined = (F.regr_count(ys, xs) >= 2) & (F.min(F.when(both, xs)) < F.max(F.when(both, xs)))
-    r = _pearson(x, y)
+    r = pearson(x, y)
     return df.agg(
         F.regr_count(ys, xs).alias("n"),
         F.when(defined, F.regr_slope(ys, xs)).alias("slope"),
