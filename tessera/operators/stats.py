@@ -109,20 +109,21 @@ def encode_with_codes(df: DataFrame, codes: DataFrame, cols: list[str],
     """Replace each text column by its code from ``codes``; NULL becomes -1.
 
     The dictionary is checkpointed once so the per-column joins read stored
-    rows instead of re-deriving the codes. When its size is checked to be at
-    most ``max_broadcast_rows`` each column's slice is broadcast; otherwise the
-    joins shuffle both sides on the value.
+    rows instead of re-deriving the codes. Its size per column is counted in
+    one aggregate (one row per column); a column's slice is broadcast when it
+    holds at most ``max_broadcast_rows`` values, and joined with a shuffle
+    otherwise, so one high-cardinality column does not force shuffles on the rest.
     """
-    from tessera.operators.relational import is_small
     from tessera.sources.workspace import ensure_checkpoint_dir
     ensure_checkpoint_dir(df.sparkSession)
     codes = codes.where(F.col("value").isNotNull()).checkpoint(eager=True)
-    small = is_small(codes, max_broadcast_rows)
+    sizes = {r["column_name"]: r["n"] for r in
+             codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c) \
             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        if small:
+        if sizes.get(c, 0) <= max_broadcast_rows:
             d = F.broadcast(d)
         out = out.join(d, out[c] == d[f"_v_{c}"], "left") \
             .withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.lit(-1))) \
