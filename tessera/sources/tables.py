@@ -13,6 +13,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path for streaming table ``name``, whether stored as one Parquet file or a folder of parts.
+
+    A file stream source needs a folder or a glob; the one-character class
+    matches exactly ``<name>.parquet``, so new part files dropped into a table
+    folder are picked up as they arrive.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
