@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,8 +132,9 @@ def export_reports(spark: SparkSession, recs: DataFrame, log: DataFrame, out_dir
     known = log.select("report_id")
     try:
         known = known.unionByName(spark.read.parquet(own_log).select("report_id"))
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+    except AnalysisException as err:
+        # No report was written under this folder yet.
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
     # Store the statuses before writing: the returned frame must not be re-derived
     # against a log that already holds this run's reports.
