@@ -199,3 +199,14 @@ def test_positional_csv_binding(spark, scratch):
         fh.write('Entry,Project #,Comments \n1,24-117,"ok, with comma"\n2,25-002\n')
     got = [tuple(r) for r in read_positional_csv(spark, path, ["entry", "project", "comments"]).collect()]
     assert got == [("1", "24-117", "ok, with comma"), ("2", "25-002", None)]
+
+
+def test_surplus_rows_with_hot_and_null_groups(spark):
+    from tessera.operators.windows import surplus_rows
+    # One hot group with a NULL key part, a small repeated group and single rows.
+    rows = [(i, None, "a") for i in range(200)] + [(1000 + i, "p", "b") for i in range(3)] \
+        + [(2000 + i, f"q{i}", "c") for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, k1 string, k2 string")
+    got = sorted((r.id, r.row_num) for r in surplus_rows(df, ["k1", "k2"], "id", partitions=5).collect())
+    expected = sorted([(i, i + 1) for i in range(1, 200)] + [(1001, 2), (1002, 3)])
+    assert got == expected
