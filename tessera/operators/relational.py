@@ -52,16 +52,22 @@ def fill_from_peers(df: DataFrame, key: str, id_col: str, col: str,
                     filled_flag: str | None = None) -> DataFrame:
     """Fill NULL ``col`` from the row of the same ``key`` with the lowest ``id_col`` that has a value.
 
-    Donors are reduced to one row per key with a map-side ``min_by`` aggregate
-    before the join, so a key with many rows is never paired row by row.
-    Rows whose key has no donor, or whose key is NULL, keep their NULL.
+    Donors are reduced to one row per key with a map-side ``min_by``
+    aggregate, and only the rows lacking a value are joined to them; the
+    other rows pass through unshuffled. Rows whose key has no donor, or whose
+    key is NULL, keep their NULL. The result carries no partitioning, so a
+    following aggregate still combines map-side and shuffles on its own keys.
     """
-    donors = (df.where(F.col(col).isNotNull() & F.col(key).isNotNull())
-              .groupBy(key).agg(F.min_by(col, id_col).alias("_donor")))
-    out = df.join(donors, key, "left")
+    present = df.where(F.col(col).isNotNull())
+    absent = df.where(F.col(col).isNull())
+    donors = present.where(F.col(key).isNotNull()) \
+        .groupBy(key).agg(F.min_by(col, id_col).alias("_donor"))
+    filled = absent.join(donors, key, "left")
     if filled_flag:
-        out = out.withColumn(filled_flag, F.col(col).isNull() & F.col("_donor").isNotNull())
-    return out.withColumn(col, F.coalesce(F.col(col), F.col("_donor"))).drop("_donor")
+        present = present.withColumn(filled_flag, F.lit(False))
+        filled = filled.withColumn(filled_flag, F.col("_donor").isNotNull())
+    filled = filled.withColumn(col, F.col("_donor")).drop("_donor")
+    return present.unionByName(filled.select(*present.columns))
 
 
 def peer_candidates(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame:
