@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import snap_to_grid, wrap_degrees
-from tessera.operators.relational import lookup_join
 from tessera.operators.windows import previous_values
 
 # Half the speed of sound in air, in centimetres per second.
@@ -70,8 +69,7 @@ def grid_baseline(sweeps: DataFrame, channels: list[str], alt_step: int = 5, alt
 
 
 def subtract_baseline(readings: DataFrame, baseline: DataFrame, channels: list[str],
-                      alt_step: int = 5, az_step: int = 10,
-                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                      alt_step: int = 5, az_step: int = 10) -> DataFrame:
     """Readings with the nearest grid cell's channels subtracted (halves round up).
 
     ``has_baseline`` tells whether the device has that cell; channels are
@@ -82,10 +80,10 @@ def subtract_baseline(readings: DataFrame, baseline: DataFrame, channels: list[s
                                     "az_idx": snap_to_grid("az", az_step)})
     base = baseline.select("device_id", "alt_idx", "az_idx", F.lit(True).alias("has_baseline"),
                            *[F.col(c).alias(f"_base_{c}") for c in channels])
-    # At most one row per device and grid cell: broadcast when its size is checked small,
-    # otherwise a shuffled join (adaptive execution splits a cell that holds many readings).
-    joined = lookup_join(snapped, base, ["device_id", "alt_idx", "az_idx"], "left",
-                         max_broadcast_rows=max_broadcast_rows)
+    # The grid is an aggregate, so its size is known only once computed: adaptive execution
+    # measures it and broadcasts it when small, else keeps a shuffled join and splits a cell
+    # that holds many readings. Checking it beforehand would compute the grid twice.
+    joined = snapped.join(base, ["device_id", "alt_idx", "az_idx"], "left")
     return joined.withColumn("has_baseline", F.coalesce("has_baseline", F.lit(False))) \
         .withColumns({c: (F.col(c) - F.col(f"_base_{c}")).cast("int") for c in channels}) \
         .drop(*[f"_base_{c}" for c in channels])

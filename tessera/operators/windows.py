@@ -72,19 +72,17 @@ def keep_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def surplus_rows(df: DataFrame, keys: list[str], order: str, out: str = "row_num",
-                 partitions: int | None = None, max_broadcast_groups: int = 1_000_000) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Rows numbered 2 or more within their group of ``keys`` (NULLs equal) by ascending ``order``.
 
     Groups with more than one row are found first with a map-side count;
     only their rows are numbered, by a range-partitioned ordinal, so a large
-    group is numbered by many tasks. The group keys are broadcast only when
-    their count is checked small. ``out`` holds the number.
+    group is numbered by many tasks. The repeated keys are an aggregate, so
+    adaptive execution decides from their measured size whether to broadcast
+    them. ``out`` holds the number.
     """
-    from tessera.operators.relational import is_small
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1) \
         .select(*[F.col(k).alias(f"_g_{k}") for k in keys])
-    if is_small(repeated, max_broadcast_groups):
-        repeated = F.broadcast(repeated)
     cond = None
     for k in keys:
         c = df[k].eqNullSafe(repeated[f"_g_{k}"])
