@@ -74,7 +74,7 @@ def peer_candidates(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame
     """Every ordered pair (a, b) of rows with equal ``key``, different ids and NULL ``col`` on a.
 
     Only rows lacking a value enter the left side, so the join emits exactly
-    the pairs asked for; its output size is the contract of this preview.
+    the pairs asked for; the preview is defined as all of them.
     """
     a = df.where(F.col(col).isNull()).select(
         F.col(key).alias("_akey"), F.col(id_col).alias("_aid"), F.col(col).alias("_aval"))
