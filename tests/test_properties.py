@@ -120,3 +120,73 @@ def test_report_export_writes_each_report_once(spark, root, scratch):
     assert spark.read.parquet(f"{scratch}/reports").count() == reports.count()
     logged = [r.report_id for r in spark.read.parquet(f"{scratch}/report_log").collect()]
     assert sorted(logged) == sorted(new_ids)
+
+
+def _part_rule(text, n):
+    if text is None:
+        return None
+    parts = re.split(r"[,.]", text)
+    if len(parts) > 4 or n > len(parts):
+        return None
+    part = parts[-n]
+    return part if part != "" else None
+
+
+def _split_rule(text):
+    if text is None:
+        return (None, None)
+    if "," not in text:
+        return (text, None)
+    i = text.index(",")
+    return (text[:i], text[i + 1:])
+
+
+_ADDRESS_TEXT = st.one_of(st.none(), st.text(alphabet="ab ,.1", max_size=12))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(_ADDRESS_TEXT, min_size=1, max_size=25))
+def test_address_splits_match_rules(spark, texts):
+    from tessera.functions import part_from_right, split_first_comma
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    street, city = split_first_comma("s")
+    got = df.select(part_from_right("s", 3), part_from_right("s", 2), part_from_right("s", 1),
+                    street, city).collect()
+    for t, r in zip(texts, got):
+        assert tuple(r) == (_part_rule(t, 3), _part_rule(t, 2), _part_rule(t, 1), *_split_rule(t))
+
+
+def _number(text):
+    t = text.strip(" ")
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", t) else None
+
+
+def _selected_rule(text):
+    if text is None:
+        return False
+    num = _number(text)
+    return num != 0 if num is not None else text.strip(" ") != ""
+
+
+def _ranks_rule(text):
+    if text is None:
+        return 0
+    ranks = []
+    for token in text.strip(" ").split(","):
+        v = _number(token)
+        if v is not None and v == int(v) and v >= 1:
+            ranks.append(v)
+    return sum(-5 if r < 6 else 5 if r > 10 else 0 for r in ranks[:2])
+
+
+_CELL_TEXT = st.one_of(st.none(), st.text(alphabet="0123456789 ,.n/a-", max_size=7))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(_CELL_TEXT, min_size=1, max_size=25))
+def test_ballot_cell_rules(spark, cells):
+    from tessera.operators.graph import is_selected, signed_score_ranks
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = df.select(is_selected(F.col("c")), signed_score_ranks(F.col("c"))).collect()
+    for c, r in zip(cells, got):
+        assert (r[0], r[1]) == (_selected_rule(c), _ranks_rule(c)), c
