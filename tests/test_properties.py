@@ -190,3 +190,29 @@ def test_ballot_cell_rules(spark, cells):
     got = df.select(is_selected(F.col("c")), signed_score_ranks(F.col("c"))).collect()
     for c, r in zip(cells, got):
         assert (r[0], r[1]) == (_selected_rule(c), _ranks_rule(c)), c
+
+
+def _literal_rule(cell, is_list):
+    def signed(v):
+        return -5 if v < 6 else 5 if v > 10 else 0
+    if cell is None or cell.strip(" ") in ("", "n/a"):
+        return -5
+    t = cell.strip(" ")
+    if is_list:
+        if "," not in t:
+            return 0
+        tokens = [k.strip(" ") for k in t.split(",")[:2]]
+        return sum(signed(int(k)) for k in tokens if re.fullmatch(r"[+-]?[0-9]+", k))
+    num = _number(cell)
+    return signed(num if num is not None else 0.0)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(_CELL_TEXT, min_size=1, max_size=25))
+def test_literal_signed_rule(spark, cells):
+    from tessera.operators.graph import signed_score_literal
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = df.select(signed_score_literal(F.lit(True))(F.col("c")),
+                    signed_score_literal(F.lit(False))(F.col("c"))).collect()
+    for c, r in zip(cells, got):
+        assert (r[0], r[1]) == (_literal_rule(c, True), _literal_rule(c, False)), c
