@@ -216,3 +216,35 @@ def test_literal_signed_rule(spark, cells):
                     signed_score_literal(F.lit(False))(F.col("c"))).collect()
     for c, r in zip(cells, got):
         assert (r[0], r[1]) == (_literal_rule(c, True), _literal_rule(c, False)), c
+
+
+def _parses_rule(kind, text):
+    import datetime as dt
+    t = text.strip(" ")
+    if kind == "bigint":
+        return bool(re.fullmatch(r"[+-]?[0-9]+", t)) and -(2 ** 63) <= int(t) < 2 ** 63
+    if kind == "double":
+        return bool(re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", t))
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+    if not m:
+        return False
+    try:
+        dt.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+        return True
+    except ValueError:
+        return False
+
+
+_DATE_LIKE = st.builds(lambda m, d, y, pad: (f"{m:02d}" if pad else str(m)) + f"/{d}/{y}",
+                       st.integers(0, 13), st.integers(0, 32), st.integers(1900, 2100), st.booleans())
+_TYPED_TEXT = st.one_of(_DATE_LIKE, st.text(alphabet="0123456789/.-+ e", min_size=1, max_size=10))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(_TYPED_TEXT, min_size=1, max_size=25))
+def test_cell_parsing_rules(spark, texts):
+    from tessera.operators.quality import BIGINT, DATE, DOUBLE, parses
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = df.select(*[parses(k, F.col("c")) for k in (BIGINT, DOUBLE, DATE)]).collect()
+    for t, r in zip(texts, got):
+        assert tuple(r) == tuple(_parses_rule(k, t) for k in ("bigint", "double", "date")), t
