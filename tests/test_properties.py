@@ -248,3 +248,26 @@ def test_cell_parsing_rules(spark, texts):
     got = df.select(*[parses(k, F.col("c")) for k in (BIGINT, DOUBLE, DATE)]).collect()
     for t, r in zip(texts, got):
         assert tuple(r) == tuple(_parses_rule(k, t) for k in ("bigint", "double", "date")), t
+
+
+def _bearing_rule(dx, dy):
+    import math
+    if dx == 0 and dy == 0:
+        return None
+    deg = math.degrees(math.atan2(dy, dx))
+    whole = math.floor(abs(deg) + 0.5) * (1 if deg >= 0 else -1)
+    return whole % 360
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.integers(-2000, 2000), st.integers(-2000, 2000),
+                          st.integers(0, 359), st.integers(0, 359)), min_size=1, max_size=30))
+def test_robot_maths(spark, moves):
+    from tessera.operators.telemetry import approx_distance, bearing, heading_error
+    df = spark.createDataFrame(moves, "dx int, dy int, target int, heading int")
+    got = df.select(bearing(F.col("dx"), F.col("dy")), approx_distance(F.col("dx"), F.col("dy")),
+                    heading_error()).collect()
+    for (dx, dy, t, h), r in zip(moves, got):
+        hi, lo = max(abs(dx), abs(dy)), min(abs(dx), abs(dy))
+        expected = (_bearing_rule(dx, dy), 246 * hi // 256 + 104 * lo // 256, (t - h + 180) % 360 - 180)
+        assert tuple(r) == expected, (dx, dy, t, h)
