@@ -271,3 +271,39 @@ def test_robot_maths(spark, moves):
         hi, lo = max(abs(dx), abs(dy)), min(abs(dx), abs(dy))
         expected = (_bearing_rule(dx, dy), 246 * hi // 256 + 104 * lo // 256, (t - h + 180) % 360 - 180)
         assert tuple(r) == expected, (dx, dy, t, h)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_generic_operators_match_pandas(spark, seed):
+    import random
+
+    import pandas as pd
+
+    from tessera.operators.windows import keep_first, previous_values, running_total
+    rng = random.Random(seed)
+    # Made-up rows: one hot key, sparse others, NULL values and repeated order values.
+    rows = []
+    for i in range(400):
+        key = 0 if rng.random() < 0.4 else rng.randint(1, 12)
+        rows.append((key, i, rng.randint(0, 60), None if rng.random() < 0.1 else float(rng.randint(-5, 20))))
+    df = spark.createDataFrame(rows, "k long, seq long, t long, v double")
+    pdf = pd.DataFrame(rows, columns=["k", "seq", "t", "v"])
+
+    got = {(r.k, r.seq): r.prev_v for r in
+           previous_values(df, "k", ["t", "seq"], ["v"], (F.col("t") / 7).cast("long")).collect()}
+    ordered = pdf.sort_values(["k", "t", "seq"])
+    expected = ordered.groupby("k")["v"].shift(1)
+    for (k, s), prev in zip(zip(ordered["k"], ordered["seq"]), expected):
+        want = None if pd.isna(prev) else prev
+        assert got[(k, s)] == want
+
+    totals = {(r.k, r.t): r.total for r in running_total(df, ["k"], "t", "v", "total").collect()}
+    day = pdf.groupby(["k", "t"])["v"].sum(min_count=1).reset_index()
+    day["total"] = day.groupby("k")["v"].transform(lambda s: s.fillna(0).cumsum().where(s.notna().cumsum() > 0))
+    for k, t, total in day[["k", "t", "total"]].itertuples(index=False):
+        got_total = totals[(k, t)]
+        assert (got_total is None and pd.isna(total)) or got_total == total
+
+    kept = sorted((r.k, r.t, r.seq) for r in keep_first(df.select("k", "t", "seq"), ["k", "t"], "seq").collect())
+    want = sorted(pdf.groupby(["k", "t"])["seq"].min().reset_index().itertuples(index=False, name=None))
+    assert kept == want
