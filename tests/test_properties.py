@@ -307,3 +307,12 @@ def test_generic_operators_match_pandas(spark, seed):
     kept = sorted((r.k, r.t, r.seq) for r in keep_first(df.select("k", "t", "seq"), ["k", "t"], "seq").collect())
     want = sorted(pdf.groupby(["k", "t"])["seq"].min().reset_index().itertuples(index=False, name=None))
     assert kept == want
+
+
+def test_coverage_is_written_and_named_as_a_view(spark, root, scratch):
+    stored = epidemic.vaccination_coverage(spark, root, scratch, view_name="coverage_view")
+    assert spark.read.parquet(f"{scratch}/vaccination_coverage").count() == stored.count()
+    view = spark.table("coverage_view")
+    assert view.count() == stored.count()
+    # The view reads the report tables themselves, not the written result.
+    assert any(f.endswith("case_reports.parquet") for f in view.inputFiles())
