@@ -316,3 +316,12 @@ def test_coverage_is_written_and_named_as_a_view(spark, root, scratch):
     assert view.count() == stored.count()
     # The view reads the report tables themselves, not the written result.
     assert any(f.endswith("case_reports.parquet") for f in view.inputFiles())
+
+
+def test_coverage_table_is_stored_with_declared_types(spark, root, scratch):
+    epidemic.vaccination_coverage_table(spark, root, scratch)
+    stored = spark.read.parquet(f"{scratch}/vaccination_coverage_table")
+    assert dict(stored.dtypes) == {
+        "continent": "string", "location": "string", "report_date": "timestamp_ntz",
+        "population": "decimal(18,0)", "new_vaccinations": "decimal(18,0)",
+        "rolling_people_vaccinated": "decimal(18,0)"}
