@@ -325,3 +325,11 @@ def test_coverage_table_is_stored_with_declared_types(spark, root, scratch):
         "continent": "string", "location": "string", "report_date": "timestamp_ntz",
         "population": "decimal(18,0)", "new_vaccinations": "decimal(18,0)",
         "rolling_people_vaccinated": "decimal(18,0)"}
+
+
+def test_cleaning_writes_a_new_table_and_keeps_the_input(spark, root, scratch):
+    before = housing.sales(spark, root).count()
+    cleaned = housing.clean_property_sales(spark, root, scratch)
+    assert spark.read.parquet(f"{scratch}/clean_property_sales").count() == cleaned.count()
+    assert not {"owner_address", "tax_district", "property_address", "sale_date"} & set(cleaned.columns)
+    assert housing.sales(spark, root).count() == before
