@@ -333,3 +333,11 @@ def test_cleaning_writes_a_new_table_and_keeps_the_input(spark, root, scratch):
     assert spark.read.parquet(f"{scratch}/clean_property_sales").count() == cleaned.count()
     assert not {"owner_address", "tax_district", "property_address", "sale_date"} & set(cleaned.columns)
     assert housing.sales(spark, root).count() == before
+
+
+def test_band_graph_stores_its_edges_and_vertices(spark, root, scratch):
+    vertices = survey.band_graph(spark, root, "form_a", 1, 5, scratch)
+    edges = spark.read.parquet(f"{scratch}/form_a_edges")
+    expected = survey.option_cooccurrence(spark, root).where(F.col("form") == "form_a").drop("form")
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, expected.collect()))
+    assert spark.read.parquet(f"{scratch}/form_a_vertices").count() == vertices.count() == 45
