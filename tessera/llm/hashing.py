@@ -39,8 +39,8 @@ class Words(NamedTuple):
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of whole documents of about ``limit`` bytes; NULL is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """Cut a text or binary column into blocks of whole rows of about ``limit`` bytes; NULL is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     _, index, values = texts.buffers()
