@@ -59,7 +59,7 @@ def _covered(spans: Column) -> Column:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """Benchmark words in each document: (doc_id, n_words, n_hit, items), one row per input row.
+    """Benchmark words in each document: (doc_id, text_hash, n_words, n_hit, items), one row per input row.
 
     An item's windows are its runs of ``window`` words; an item with fewer words
     is one window, an item without words none. ``n_hit`` counts the document's
@@ -96,7 +96,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13)
         F.array_sort(F.collect_set(F.struct("start", "size"))).alias("spans"),
         F.array_sort(F.collect_set("item")).alias("items")))
     return prints.select("document", "n_words").join(hits, "document", "left").select(
-        "document.doc_id", F.col("n_words").cast("long").alias("n_words"),
+        "document.*", F.col("n_words").cast("long").alias("n_words"),
         F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
@@ -106,6 +106,14 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
+def uncontaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+    """The rows of ``documents`` that aren't contaminated."""
+    found = (contamination(documents, benchmark, window).filter(contaminated())
+             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")))
+    same = F.col("found_id").eqNullSafe(documents["doc_id"]) & (F.col("found_hash") == F.xxhash64(documents["text"]))
+    return documents.join(found, same, "left_anti")
+
+
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark overlap of every document, with a digest of the items concerned."""
     found = contamination(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))

@@ -133,3 +133,19 @@ def gathered(batches: Iterator[pa.RecordBatch], columns: int) -> list[np.ndarray
     """The numeric columns of all batches of a partition, joined."""
     parts = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches]
     return [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in range(columns)]
+
+
+def window_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the leftmost smallest value of every window of ``width`` consecutive values."""
+    count = len(values) - width + 1
+    if count <= 0:
+        return np.zeros(0, np.int64)
+
+    def lower(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[a] <= values[b], a, b)
+
+    low, span = np.arange(len(values)), 1
+    while span * 2 <= width:
+        low = lower(low[:-span], low[span:])
+        span *= 2
+    return lower(low[:count], low[width - span:width - span + count])

@@ -159,6 +159,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
+def in_known_language(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``documents`` whose text is in one of the languages that its labels name."""
+    found = detect(documents.sparkSession, F.col("text"), fit(documents))
+    return documents.filter((found["lang"] != UNKNOWN) & (found["score"] >= min_score))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
     documents = corpus_table(spark, root, "documents")

@@ -136,6 +136,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows without doc_id can't be told apart and all stay.
+    """
+    found = near_duplicates(documents, shingle_words, max_bits)
+    first = found.filter("doc_id = component_id").select("doc_id").distinct()
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.filter("doc_id is null"))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint (as hexadecimal text) and near-duplicate component of every document."""
     found = near_duplicates(corpus_table(spark, root, "documents"))

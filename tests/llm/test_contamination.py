@@ -42,13 +42,13 @@ def test_matches_brute_force(spark, seed):
     docs += [docs[-1], (24, "another text under a repeated id", "x")]
     found = contamination.contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS), 7)
     key = lambda r: (str(r[0]), *map(str, r[1:]))
-    assert sorted(map(tuple, found.collect()), key=key) == sorted(plain(docs, items, 7), key=key)
+    assert sorted(map(tuple, found.drop("text_hash").collect()), key=key) == sorted(plain(docs, items, 7), key=key)
 
 
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c", "x")], DOCS), spark.createDataFrame([(1, "a b c")], ITEMS)
     assert contamination.contamination(docs.limit(0), items).count() == 0
-    assert [tuple(r) for r in contamination.contamination(docs, items.limit(0)).collect()] == [(1, 3, 0, [])]
+    assert [tuple(r) for r in contamination.contamination(docs, items.limit(0)).drop("text_hash").collect()] == [(1, 3, 0, [])]
 
 
 def test_main_path_has_no_python(spark):

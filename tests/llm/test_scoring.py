@@ -77,9 +77,17 @@ def test_base_scores_and_held_out_texts(spark):
             base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (kinds + 1))) for t in tokens)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t] > 0 for t in tokens), total)
             assert math.isclose(r.base_score, base, rel_tol=1e-9)
-            assert r.score < 0
-        held_out = [r for r in found if r.doc_id and r.doc_id % 10 == 0]
-        assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+            assert -4 * (len((by_id[r.doc_id] or "").encode()) + 2) < r.score < 0
+
+
+def test_held_out_texts_score_above_word_frequencies(spark):
+    rng = random.Random(8)
+    speak = invented_language(rng)
+    sentences = [speak(rng.randint(8, 20)) for _ in range(300)]
+    rows = [(i, " ".join([speak(10), *rng.sample(sentences, 6)]), "x") for i in range(400)]
+    found = scoring.score_documents(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 10 != 0).collect()
+    held_out = [r for r in found if r.doc_id % 10 == 0]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
 def test_nothing_to_learn_from(spark):
