@@ -7,6 +7,7 @@ windows recur wherever it does.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,6 +66,20 @@ def _sorted_windows(texts: list[tuple[int, int, int, bytes]], seed_size: int) ->
         at = end
 
 
+def _comparable(order: list[int], texts: list[tuple[int, int, bytes]], size: int, seed_size: int) -> list[int]:
+    """Contexts that may share a window: a window holds half of its other bytes before the seed, or the rest after it."""
+    before = (size - seed_size) // 2
+    after = size - seed_size - before + 1
+    halves = []
+    for i in order:
+        seed, anchor, content = texts[i]
+        end = anchor + seed_size + after
+        halves.append(((seed, 0, content[anchor - before:anchor]) if anchor >= before else None,
+                       (seed, 1, content[end - after:end]) if len(content) >= end else None))
+    seen = Counter(half for both in halves for half in both if half)
+    return [i for i, both in zip(order, halves) if any(half and seen[half] > 1 for half in both)]
+
+
 def earliest_windows(size: int, seed_size: int, place: np.ndarray, seed: np.ndarray, anchor: np.ndarray,
                      windows: np.ndarray, content: list[bytes]) -> np.ndarray:
     """For every window of every context the smallest place of a context with the same ``size`` bytes."""
@@ -80,7 +95,7 @@ def earliest_windows(size: int, seed_size: int, place: np.ndarray, seed: np.ndar
     order = sorted(range(len(texts)), key=lambda i: texts[i][0])
     alone = {i for i, before, after in zip(order, [None, *order], [*order[1:], None])
              if (before is None or texts[before][0] != texts[i][0]) and (after is None or texts[after][0] != texts[i][0])}
-    order = [i for i in order if i not in alone]
+    order = _comparable([i for i in order if i not in alone], texts, size, seed_size)
     several = [(texts[i][0], texts[i][1], int(kinds[i]), texts[i][2]) for i in order]
     joined = np.frombuffer(b"".join(t[3] for t in several), np.uint8)
     begins = np.cumsum([0, *(len(t[3]) for t in several)])
@@ -113,7 +128,7 @@ def _removed(documents: DataFrame, window: int) -> DataFrame:
             data, found = text.as_py() or b"", found.as_py()
             edges, kept = [], data
             if found:
-                gone = covered(found, len(data))
+                gone = covered(found, len(data), window)
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2).tolist()
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             out.append({"n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in edges], "kept": kept})

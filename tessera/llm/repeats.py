@@ -46,6 +46,11 @@ def doc_id() -> Column:
     return F.nullif(F.col("place"), F.lit(LAST)).alias("doc_id")
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Where each different text occurs first: (digest, place)."""
+    return rows.groupBy("digest").agg(F.min("place").alias("place"))
+
+
 def _inside(bounds: np.ndarray, count: int, window: int) -> np.ndarray:
     """Which of ``count`` windows lie within one document."""
     return np.arange(count) + window <= np.repeat(bounds[1:], np.diff(bounds))[:count]
@@ -116,6 +121,8 @@ def repeated_spans(rows: DataFrame, units: Units,
                    earliest: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]], np.ndarray]) -> DataFrame:
     """Spans of each document covered by earlier windows: (place, digest, spans of start and end).
 
+    Only the first of equal texts is compared; the others are covered as a whole.
+
     ``earliest`` gets the contexts of whole seeds as (place, seed, anchor, windows,
     content) and gives for every window the smallest place that has it.
     """
@@ -138,14 +145,20 @@ def repeated_spans(rows: DataFrame, units: Units,
             [pa.array(place[row]), pa.array(digest[row]), pa.array(low + offset), pa.array(again[last] + offset + units.window)],
             [*KEY, "start", "end"])
 
-    found = contexts(rows, units).repartition("seed").mapInArrow(compare, "place long, digest long, start long, end long")
-    return found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    first = _first_copies(rows)
+    found = (contexts(rows.join(first, KEY, "left_semi"), units).repartition("seed")
+             .mapInArrow(compare, "place long, digest long, start long, end long"))
+    copies = (rows.select(*KEY).join(first.withColumnRenamed("place", "first"), "digest").filter("place > first")
+              .select(*KEY, F.lit(0).cast("long").alias("start"), F.lit(LAST).alias("end")))
+    return found.unionByName(copies).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def covered(spans: list[dict] | None, size: int) -> np.ndarray:
-    """Which of a document's units lie in any of the spans."""
+def covered(spans: list[dict] | None, size: int, window: int) -> np.ndarray:
+    """Which of a document's units lie in any of the spans; what is shorter than a window doesn't count."""
     change = np.zeros(size + 1, np.int64)
     for span in spans or []:
-        change[span["start"]] += 1
-        change[span["end"]] -= 1
+        end = min(span["end"], size)
+        if end - span["start"] >= window:
+            change[span["start"]] += 1
+            change[end] -= 1
     return np.cumsum(change[:-1]) > 0

@@ -58,7 +58,7 @@ def remove_substrings(documents: DataFrame, window: int = 50) -> DataFrame:
         total, removed, kept = [], [], []
         for text, found in zip(texts.cast(pa.binary()), spans):
             words = (text.as_py() or b"").split()
-            gone = covered(found.as_py(), len(words))
+            gone = covered(found.as_py(), len(words), window)
             total.append(len(words))
             removed.append(int(gone.sum()))
             kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]))
