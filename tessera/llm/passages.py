@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import Block, byte_values
-from tessera.llm.repeats import KEY, LAST, Units, covered, doc_id, keyed, repeated_spans
+from tessera.llm.repeats import KEY, Units, covered, doc_id, keyed, repeated_spans
 from tessera.llm.storage import corpus_table
 from tessera.llm.suffixarray import suffix_array
 
@@ -116,9 +116,8 @@ def earliest_windows(size: int, seed_size: int, place: np.ndarray, seed: np.ndar
     return least[np.arange(int(windows.sum())) + np.repeat(bounds[which] - skip, windows)]
 
 
-def _removed(documents: DataFrame, window: int) -> DataFrame:
-    """Rows (place, digest, n_bytes, spans, kept) of all documents."""
-    rows = keyed(documents)
+def _removed(rows: DataFrame, window: int) -> DataFrame:
+    """``rows`` with the struct ``r`` of n_bytes, spans and kept in place of text."""
     units = byte_units(window)
     spans = repeated_spans(rows, units, lambda *contexts: earliest_windows(window, units.seed, *contexts))
 
@@ -137,7 +136,7 @@ def _removed(documents: DataFrame, window: int) -> DataFrame:
 
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
     removed = F.arrow_udf(remove, RESULT)("text", "spans")
-    return rows.join(spans, KEY, "left").select(*KEY, removed.alias("r")).select(*KEY, "r.*")
+    return rows.join(spans, KEY, "left").withColumn("r", removed).drop("text", "spans")
 
 
 def remove_passages(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -148,7 +147,7 @@ def remove_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     empty. A row without doc_id comes after all others; rows that share a doc_id
     take nothing from each other.
     """
-    return _removed(documents, window).select(doc_id(), "n_bytes", "spans", "kept")
+    return _removed(keyed(documents), window).select(doc_id(), "r.*")
 
 
 def without_passages(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -161,12 +160,9 @@ def without_passages(documents: DataFrame, window: int = 50) -> DataFrame:
         return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
 
     decode.__annotations__ = {"kept": pa.Array, "return": pa.Array}
-    left = _removed(documents, window).dropDuplicates(KEY).select(*KEY, F.arrow_udf(decode, "string")("kept").alias("left"))
-    rest = F.struct(F.lit(True).alias("row"), *[c for c in documents.columns if c != "text"]).alias("rest")
-    rows = documents.select(rest, F.col("text").isNull().alias("none"), F.coalesce("doc_id", F.lit(LAST)).alias("place"),
-                            F.xxhash64("text").alias("digest"))
-    text = F.when(~F.col("none"), F.col("left")).alias("text")
-    return rows.join(left, KEY).select(*[text if c == "text" else F.col("rest")[c].alias(c) for c in documents.columns])
+    left = F.arrow_udf(decode, "string")(F.when(~F.col("rest")["no text"], F.col("r.kept")))
+    found = _removed(keyed(documents, carry=True), window).select("rest", left.alias("left"))
+    return found.select(*[F.col("left" if c == "text" else f"rest.`{c}`").alias(c) for c in documents.columns])
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -33,12 +33,16 @@ class Units(NamedTuple):
     content: Callable[[Block, np.ndarray, np.ndarray, np.ndarray], list[bytes]]
 
 
-def keyed(documents: DataFrame) -> DataFrame:
+def keyed(documents: DataFrame, carry: bool = False) -> DataFrame:
     """Rows (place, digest, text); ``place`` orders the documents, those without doc_id last.
 
-    Every step reads just these columns, so Spark shuffles the texts once for all of them.
+    With ``carry`` the struct ``rest`` follows, with the other columns and whether
+    the text is missing. Every step takes whole rows, so that Spark shuffles the
+    texts once for all of them.
     """
-    return documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("digest"), "text")
+    rest = F.struct(F.col("text").isNull().alias("no text"), *[c for c in documents.columns if c != "text"]).alias("rest")
+    return documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("digest"), "text",
+                            *[rest] * carry)
 
 
 def doc_id() -> Column:
@@ -74,7 +78,7 @@ def shared_seeds(rows: DataFrame, units: Units) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(place[row]), pa.array(digest[row]), pa.array(low[new].view(np.int64))], [*KEY, "seed"])
 
-    found = rows.select(*KEY, "text").mapInArrow(seeds, "place long, digest long, seed long")
+    found = rows.mapInArrow(seeds, "place long, digest long, seed long")
     everywhere = Window.partitionBy("seed")
     return (found.withColumn("low", F.min("place").over(everywhere)).withColumn("high", F.max("place").over(everywhere))
             .filter("low < high").groupBy(*KEY).agg(F.collect_list("seed").alias("seeds")))
@@ -89,7 +93,7 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, digest, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
+            place, digest, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column("seeds")
             sizes = np.diff(shared.offsets.to_numpy())
             known = shared.flatten().to_numpy().view(np.uint64) ^ mix(np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64))
             known.sort()
@@ -114,7 +118,7 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
                     pa.array(count.astype(np.int32)), pa.array(units.content(block, values, first, count), pa.binary())],
                     [*KEY, "seed", "start", "anchor", "windows", "content"])
 
-    return (rows.join(shared_seeds(rows, units), KEY).select(*KEY, "text", "seeds").mapInArrow(cut, CONTEXTS))
+    return rows.join(shared_seeds(rows, units), KEY).mapInArrow(cut, CONTEXTS)
 
 
 def repeated_spans(rows: DataFrame, units: Units,
