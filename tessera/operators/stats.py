@@ -104,27 +104,20 @@ def category_codes(df: DataFrame, cols: list[str], partitions: int | None = None
     return codes.unionByName(nulls)
 
 
-def encode_with_codes(df: DataFrame, codes: DataFrame, cols: list[str],
-                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def encode_with_codes(df: DataFrame, codes: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each text column by its code from ``codes``; NULL becomes -1.
 
-    The dictionary is checkpointed once so the per-column joins read stored
-    rows instead of re-deriving the codes. Its size per column is counted in
-    one aggregate (one row per column); a column's slice is broadcast when it
-    holds at most ``max_broadcast_rows`` values, and joined with a shuffle
-    otherwise, so one high-cardinality column does not force shuffles on the rest.
+    The dictionary is stored once, so the per-column joins read it instead of
+    deriving the codes again, and Spark broadcasts a column's part if its size
+    in bytes allows.
     """
-    from tessera.sources.workspace import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    codes = codes.where(F.col("value").isNotNull()).checkpoint(eager=True)
-    sizes = {r["column_name"]: r["n"] for r in
-             codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    from tessera.sources import materialize, run_folder
+    spark = df.sparkSession
+    codes = materialize(spark, codes.where(F.col("value").isNotNull()), run_folder(spark, "category-codes"))
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c) \
             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        if sizes.get(c, 0) <= max_broadcast_rows:
-            d = F.broadcast(d)
         out = out.join(d, out[c] == d[f"_v_{c}"], "left") \
             .withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.lit(-1))) \
             .drop(f"_v_{c}", f"_code_{c}")
@@ -197,7 +190,7 @@ def spearman(df: DataFrame, x: str, y: str, partitions: int | None = None) -> Da
 
     Rows are first reduced to distinct (x, y) pairs with counts, ranks are
     attached by joins on value, and the correlation is taken over weighted
-    pairs. The mean of average ranks is always (n + 1) / 2, so one pass suffices.
+    pairs. Without such rows n is 0; the correlation is NULL if a column is constant.
     """
     used = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     pairs = used.groupBy(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")) \
@@ -210,15 +203,10 @@ def spearman(df: DataFrame, x: str, y: str, partitions: int | None = None) -> Da
                                                         F.col("avg_rank").alias("_ry"))
     ranked = pairs.join(rx, "_x").join(ry, "_y")
     w = F.col("_w").cast("double")
-    n = F.sum(w)
-    m2 = n * F.pow((n + 1) / 2.0, 2)
-    cov = F.sum(w * F.col("_rx") * F.col("_ry")) - m2
-    vx = F.sum(w * F.col("_rx") * F.col("_rx")) - m2
-    vy = F.sum(w * F.col("_ry") * F.col("_ry")) - m2
-    rho = F.try_divide(cov, F.sqrt(vx * vy))
-    out = ranked.agg(n.cast("long").alias("n"), vx.alias("_vx"), vy.alias("_vy"),
-                     clamp(rho, -1.0, 1.0).alias("spearman"))
-    # Ranks are exact multiples of one half, so a constant column has zero spread up to rounding.
-    tiny = F.lit(1e-9) * F.pow(F.col("n").cast("double"), 3)
-    return out.select("n", F.when((F.col("n") >= 2) & (F.col("_vx") > tiny) & (F.col("_vy") > tiny),
-                                  F.col("spearman")).alias("spearman"))
+    # Ranks are taken from their mean, so that large ones don't cancel.
+    mean = (pairs.agg(F.sum("_w")).scalar() + 1) / 2.0
+    dx, dy = F.col("_rx") - mean, F.col("_ry") - mean
+    rho = F.try_divide(F.sum(w * dx * dy), F.sqrt(F.sum(w * dx * dx) * F.sum(w * dy * dy)))
+    varies = (F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))
+    return ranked.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("n"),
+                      F.when(varies, clamp(rho, -1.0, 1.0)).alias("spearman"))

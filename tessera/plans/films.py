@@ -190,7 +190,7 @@ def budget_gross_rank_correlation(spark: SparkSession, root: str) -> DataFrame:
     f = films(spark, root)
     rho = spearman(f, "budget", "gross")
     tau = kendall_tau_b(f, "budget", "gross")
-    return rho.join(F.broadcast(tau), "n").select("n", "spearman", "kendall_tau_b")
+    return rho.select("n", "spearman", tau.select("kendall_tau_b").scalar().alias("kendall_tau_b"))
 
 
 _RANKED_SQL = """
