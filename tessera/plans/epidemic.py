@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 from tessera.functions import matches_pattern, percent, whole_number
 from tessera.operators.windows import running_total
 from tessera.plans.sql_snippets import percent_sql, whole_number_sql
+from tessera.functions.parsing import DECIMAL_PATTERN
 from tessera.sources import create_view, materialize, read_table, run_folder
+from tessera.sources.tables import table_path
 
 KEYS = ["location", "report_date"]
 
@@ -54,6 +56,24 @@ def coverage_rows(case_reports: DataFrame, vaccination_reports: DataFrame) -> Da
         percent("rolling_vaccinated", "population").alias("pct_vaccinated"))
 
 
+# The coverage rows as Spark SQL over the stored tables; the patterns are those of ``whole_number``.
+COVERAGE_VIEW_QUERY = """
+WITH c AS (SELECT CAST(continent AS STRING), CAST(location AS STRING), CAST(report_date AS DATE),
+                  CAST(population AS DOUBLE) FROM parquet.`{cases}` WHERE continent IS NOT NULL),
+t AS (SELECT CAST(location AS STRING), CAST(report_date AS DATE), trim(new_vaccinations) AS typed
+      FROM parquet.`{vaccinations}`),
+v AS (SELECT location, report_date,
+             CASE WHEN typed = '' THEN 0L
+                  WHEN typed RLIKE r'{number}' THEN IF(startswith(typed, '-'), -1L, 1L)
+                    * try_cast('0' || regexp_extract(typed, '^[+-]?([0-9]*)', 1) AS BIGINT) END AS new_vaccinations
+      FROM t),
+r AS (SELECT continent, location, report_date, population, new_vaccinations,
+             SUM(new_vaccinations) OVER (PARTITION BY location ORDER BY report_date) AS rolling_vaccinated
+      FROM c JOIN v USING (location, report_date))
+SELECT *, try_divide(CAST(rolling_vaccinated AS DOUBLE), population) * 100 AS pct_vaccinated FROM r
+"""
+
+
 def vaccination_coverage(spark: SparkSession, root: str, out_dir: str,
                          view_name: str = "vaccination_coverage") -> DataFrame:
     """Running vaccinations per location and the share of population they reach.
@@ -63,7 +83,9 @@ def vaccination_coverage(spark: SparkSession, root: str, out_dir: str,
     Returns the written table.
     """
     rows = coverage_rows(cases(spark, root), vaccinations(spark, root))
-    create_view(rows, view_name)
+    create_view(spark, view_name, COVERAGE_VIEW_QUERY.format(
+        cases=table_path(root, "case_reports"), vaccinations=table_path(root, "vaccination_reports"),
+        number=DECIMAL_PATTERN))
     return materialize(spark, rows, f"{out_dir}/vaccination_coverage")
 
 

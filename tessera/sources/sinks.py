@@ -28,6 +28,6 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def create_view(df: DataFrame, name: str) -> None:
-    """Name a query; every read of the view re-runs it against the tables."""
-    df.createOrReplaceTempView(name)
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Name a query given as SQL text; every read of the view plans it anew, so it sees files added since."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
