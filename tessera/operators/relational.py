@@ -1,4 +1,4 @@
-"""Counts, pick lists, top-k, peer fills and guarded broadcast joins."""
+"""Counts, pick lists, top-k, peer fills and lookup joins."""
 
 from __future__ import annotations
 
@@ -6,20 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its size is checked small.
-
-    Above ``max_broadcast_rows`` the join is left to the planner, which
-    shuffles both sides.
-    """
-    side = F.broadcast(lookup) if is_small(lookup, max_broadcast_rows) else lookup
-    return df.join(side, on, how)
+def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a lookup table; Spark broadcasts it if its size in bytes allows."""
+    return df.join(lookup, on, how)
 
 
 def value_counts(df: DataFrame, col: str, out: str = "n") -> DataFrame:

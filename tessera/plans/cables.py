@@ -7,7 +7,7 @@ record's cable and customer; reports go out once per project and task.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tessera.functions import compose_key, decimal_number
 from tessera.operators.quality import BIGINT, DATE, DOUBLE, TEXT, split_typed
 from tessera.operators.relational import (
-    assign_ids, dependent_values, distinct_values, is_small, lookup_join,
+    assign_ids, dependent_values, distinct_values, lookup_join,
 )
-from tessera.sources import append_rows, materialize, read_table, run_folder
+from tessera.sources import append_rows, read_table
 from tessera.sources.schemas import CABLE_LIMITS, CABLE_TEST_FIELDS
+from tessera.sources.workspace import shared_root
 
 BIGINT_FIELDS = {"entry", "samples", "total_reels"}
 DATE_FIELDS = {"date_received", "testing_completed", "date_of_manufacture"}
@@ -42,7 +43,7 @@ def _kind(pos: int, name: str) -> str:
 FIELD_TYPES = [(name, _kind(i + 1, name)) for i, name in enumerate(CABLE_TEST_FIELDS)]
 
 # Allowed project codes for reports.
-ALLOWED_PROJECTS = ["24-117", "24-131", "25-002", "25-019"]
+ALLOWED_CODES = ["24-117", "24-131", "25-002", "25-019"]
 
 # Worksheet positions (1-based) left out of exported reports.
 HIDDEN_POSITIONS = [1, 3, 48, 49, 50, 51, 52, 57, 58, 59, 63, 64, 65, 66, 67, 68, 69, 70, 71,
@@ -106,12 +107,10 @@ def cable_limit_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_status(recs: DataFrame, written_ids: DataFrame,
-                  allowed: list[str] = ALLOWED_PROJECTS) -> DataFrame:
+                  allowed: list[str] = ALLOWED_CODES) -> DataFrame:
     """Add report_id and status: missing task, unknown project, exists or written (checked in that order)."""
     ids = written_ids.select(F.col("report_id").alias("_logged")).distinct()
     keyed = recs.withColumn("report_id", compose_key(["project", "overall_task"], "-"))
-    if is_small(ids, 1_000_000):
-        ids = F.broadcast(ids)
     flagged = keyed.join(ids, keyed["report_id"] == ids["_logged"], "left")
     task = F.col("overall_task")
     status = (F.when(task.isNull() | (task == ""), F.lit("missing task"))
@@ -121,40 +120,46 @@ def report_status(recs: DataFrame, written_ids: DataFrame,
     return flagged.withColumn("status", status).drop("_logged")
 
 
-def export_reports(spark: SparkSession, recs: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
-    """Write one report folder per new report id and record it in the report log.
-
-    Reports already named in ``log`` or in the log kept under ``out_dir`` are
-    never rewritten, so a second run over the same records writes nothing.
-    Assumes a single writer per ``out_dir``. Returns each record's status.
-    """
-    own_log = f"{out_dir}/report_log"
-    known = log.select("report_id")
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows while nothing was written there."""
     try:
-        known = known.unionByName(spark.read.parquet(own_log).select("report_id"))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        # No report was written under this folder yet.
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    # Store the statuses before writing: the returned frame must not be re-derived
-    # against a log that already holds this run's reports.
-    statuses = materialize(spark, report_status(recs, known),
-                           f"{out_dir}/status/{uuid.uuid4().hex}")
-    written = statuses.where(F.col("status") == "written")
-    reports = written.select("report_id", *VISIBLE_FIELDS)
-    reports.write.mode("append").partitionBy("report_id").parquet(f"{out_dir}/reports")
-    new_ids = written.select("report_id").distinct().select(
-        "report_id", F.current_timestamp().alias("written_at"),
-        F.lit(None).cast("string").alias("written_by"),
-        F.concat(F.lit(f"{out_dir}/reports/report_id="), F.col("report_id")).alias("file_name"))
-    append_rows(new_ids, own_log)
+        return spark.createDataFrame([], schema)
+
+
+def export_reports(spark: SparkSession, recs: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
+    """Write one report folder per new report id and record it in the report log kept under ``out_dir``.
+
+    Returns each record's status, which depends on ``log`` alone. Reports that
+    have a folder under ``out_dir`` are never written again, so a second run
+    writes nothing new. Folders missing in the log there are added to it, also
+    those of a run that was stopped in between. Assumes a single writer.
+    """
+    reports, own_log = f"{out_dir}/reports", f"{out_dir}/report_log"
+    statuses = report_status(recs, log)
+    written = _stored(spark, reports, "report_id string").distinct()
+    new = statuses.where(F.col("status") == "written").join(written, "report_id", "left_anti")
+    # Each report goes to few tasks, so that it has few files.
+    new.select("report_id", *VISIBLE_FIELDS).hint("rebalance", "report_id") \
+        .write.mode("append").partitionBy("report_id").parquet(reports)
+    folders = spark.read.schema("report_id string").parquet(reports).select(
+        "report_id", F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("file_name")).distinct()
+    logged = _stored(spark, own_log, "report_id string")
+    entries = folders.join(logged, "report_id", "left_anti").select(
+        "report_id", F.current_timestamp().alias("written_at"), F.lit(None).cast("string").alias("written_by"), "file_name")
+    if not entries.isEmpty():
+        append_rows(entries, own_log)
     return statuses.select("report_id", "entry", "sample_id", "status")
 
 
 def cable_report_export(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and export reports into a new folder of the shared workspace."""
+    """Validate and export reports into the shared workspace, in one folder per folder of tables."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
     return export_reports(spark, records(spark, root), report_log(spark, root),
-                          run_folder(spark, "cable_report_export"))
+                          f"{shared_root(spark)}/tessera/cable_report_export/{source}")
 
 
 def cable_entry_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -171,9 +176,10 @@ def cable_entry_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_reports(spark: SparkSession, root: str) -> DataFrame:
     """Valid report ids not written yet, with their record counts."""
-    s = report_status(records(spark, root), report_log(spark, root))
-    return s.where(F.col("status") == "written").groupBy("report_id") \
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    # Records are counted first, so that only the few different ids meet the log.
+    counts = records(spark, root).groupBy("project", "overall_task").agg(F.count(F.lit(1)).alias("n"))
+    s = report_status(counts, report_log(spark, root))
+    return s.where(F.col("status") == "written").groupBy("report_id").agg(F.sum("n").alias("n_rows"))
 
 
 def project_pick_list(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +222,7 @@ def cable_record_count(spark: SparkSession, root: str) -> DataFrame:
         (n == 0).alias("is_empty"))
 
 
-_ALLOWED_SQL = ", ".join(f"'{p}'" for p in ALLOWED_PROJECTS)
+_ALLOWED_SQL = ", ".join(f"'{p}'" for p in ALLOWED_CODES)
 
 PENDING_REPORTS_SQL = f"""
 SELECT COALESCE(project, '') || '-' || COALESCE(overall_task, '') AS report_id, count(*) AS n_rows
