@@ -101,11 +101,11 @@ def signed_score_literal(is_list_column: Column):
 
 
 def signed_score_ranks(c: Column) -> Column:
-    """Signed score counting every given rank: -5 below 6, +5 above 10; blanks add nothing."""
+    """Signed score of the first two whole numbers: -5 for ranks below 6, +5 above 10; blanks and values below 1 add nothing."""
     tokens = F.split(F.trim(c), ",")
     nums = F.transform(tokens, lambda k: cell_number(k))
-    ranks = F.slice(F.filter(nums, lambda v: v.isNotNull() & (v == F.floor(v)) & (v >= 1)), 1, 2)
-    total = F.aggregate(F.transform(ranks, _signed), F.lit(0), lambda acc, v: acc + v)
+    ranks = F.slice(F.filter(nums, lambda v: v.isNotNull() & (v == F.floor(v))), 1, 2)
+    total = F.aggregate(F.transform(ranks, lambda v: F.when(v >= 1, _signed(v)).otherwise(F.lit(0))), F.lit(0), lambda acc, v: acc + v)
     return F.coalesce(total, F.lit(0)).cast("long")
 
 

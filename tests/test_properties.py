@@ -116,7 +116,7 @@ def test_report_export_writes_each_report_once(spark, root, scratch):
     assert {r.report_id for r in reports.select("report_id").distinct().collect()} == new_ids
     assert len(reports.columns) == 1 + 71
     second = cables.export_reports(spark, recs, log, scratch)
-    assert second.where(F.col("status") == "written").count() == 0
+    assert sorted(map(str, second.collect())) == sorted(map(str, first.collect()))
     assert spark.read.parquet(f"{scratch}/reports").count() == reports.count()
     logged = [r.report_id for r in spark.read.parquet(f"{scratch}/report_log").collect()]
     assert sorted(logged) == sorted(new_ids)
@@ -174,9 +174,9 @@ def _ranks_rule(text):
     ranks = []
     for token in text.strip(" ").split(","):
         v = _number(token)
-        if v is not None and v == int(v) and v >= 1:
+        if v is not None and v == int(v):
             ranks.append(v)
-    return sum(-5 if r < 6 else 5 if r > 10 else 0 for r in ranks[:2])
+    return sum(0 if r < 1 else -5 if r < 6 else 5 if r > 10 else 0 for r in ranks[:2])
 
 
 _CELL_TEXT = st.one_of(st.none(), st.text(alphabet="0123456789 ,.n/a-", max_size=7))
