@@ -26,27 +26,29 @@ RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary
 
 
 def byte_units(window: int) -> Units:
-    """Texts as UTF-8 bytes; a context carries the bytes of its windows."""
-    def content(block: Block, values: np.ndarray, first: np.ndarray, count: np.ndarray) -> list[bytes]:
+    """Texts as UTF-8 bytes; a context carries the bytes of its windows but for its seed, which its hash stands for."""
+    seed = min(SEED_BYTES, window)
+
+    def content(block: Block, values: np.ndarray, first: np.ndarray, count: np.ndarray, at: np.ndarray) -> list[bytes]:
         data = block.data.tobytes()
-        return [data[a:b] for a, b in zip(first.tolist(), (first + count + window - 1).tolist())]
+        return [data[a:s] + data[s + seed:b] for a, s, b in zip(first.tolist(), at.tolist(), (first + count + window - 1).tolist())]
 
-    return Units(lambda block: (byte_values()[block.data], block.offsets), window, min(SEED_BYTES, window), content)
+    return Units(lambda block: (byte_values()[block.data], block.offsets), window, seed, content)
 
 
-def _symbols(content: bytes, anchor: int, seed: int, size: int) -> np.ndarray:
+def _symbols(content: bytes, anchor: int, seed: int) -> np.ndarray:
     """A context in fewer symbols of the same order: bytes, the seed as one symbol, then eight bytes each.
 
     Windows start at or before the seed, so what follows it is only compared from its end on.
     """
-    after = content[anchor + size:]
+    after = content[anchor:]
     after += b"\0" * (-len(after) % 8)
     return np.concatenate((np.frombuffer(content, np.uint8, anchor).astype(np.uint64) + np.uint64(1),
                            [np.uint64(seed) | np.uint64(256)], np.frombuffer(after, ">u8").astype(np.uint64) | np.uint64(0),
                            [np.uint64(0)]))
 
 
-def _sorted_windows(texts: list[tuple[int, int, int, bytes]], seed_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sorted_windows(texts: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows of contexts (seed, anchor, windows, content) in suffix order: indices of context and window."""
     at = 0
     while at < len(texts):
@@ -54,7 +56,7 @@ def _sorted_windows(texts: list[tuple[int, int, int, bytes]], seed_size: int) ->
         # Contexts of one seed stay together.
         while end < len(texts) and (size < SYMBOLS_AT_ONCE or texts[end][0] == texts[end - 1][0]):
             seed, anchor, _, content = texts[end]
-            parts.append(_symbols(content, anchor, seed, seed_size))
+            parts.append(_symbols(content, anchor, seed))
             size += len(parts[-1])
             end += 1
         order = suffix_array(np.unique(np.concatenate(parts), return_inverse=True)[1])
@@ -73,7 +75,7 @@ def _comparable(order: list[int], texts: list[tuple[int, int, bytes]], size: int
     halves = []
     for i in order:
         seed, anchor, content = texts[i]
-        end = anchor + seed_size + after
+        end = anchor + after
         halves.append(((seed, 0, content[anchor - before:anchor]) if anchor >= before else None,
                        (seed, 1, content[end - after:end]) if len(content) >= end else None))
     seen = Counter(half for both in halves for half in both if half)
@@ -100,12 +102,14 @@ def earliest_windows(size: int, seed_size: int, place: np.ndarray, seed: np.ndar
     joined = np.frombuffer(b"".join(t[3] for t in several), np.uint8)
     begins = np.cumsum([0, *(len(t[3]) for t in several)])
     order = np.array(order, np.int64)
-    for context, window in _sorted_windows(several, seed_size):
+    numbers, anchors = np.array([t[0] for t in several], np.uint64), np.array([t[1] for t in several], np.int64)
+    for context, window in _sorted_windows(several):
         if not len(context):
             continue
         begin = begins[context] + window
-        same = np.ones(len(begin) - 1, bool)
-        for k in range(size):
+        seeds, before = numbers[context], anchors[context] - window
+        same = (seeds[1:] == seeds[:-1]) & (before[1:] == before[:-1])
+        for k in range(size - seed_size):
             same &= joined[begin[1:] + k] == joined[begin[:-1] + k]
         group = np.concatenate(([0], np.cumsum(~same)))
         starts = np.flatnonzero(np.concatenate(([True], ~same)))

@@ -30,7 +30,7 @@ class Units(NamedTuple):
     cut: Callable[[Block], tuple[np.ndarray, np.ndarray]]
     window: int
     seed: int
-    content: Callable[[Block, np.ndarray, np.ndarray, np.ndarray], list[bytes]]
+    content: Callable[[Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[bytes]]
 
 
 def keyed(documents: DataFrame, carry: bool = False) -> DataFrame:
@@ -115,7 +115,7 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(place[block.first + row]), pa.array(digest[block.first + row]), pa.array(seed.view(np.int64)),
                     pa.array(first - bounds[row]), pa.array((at[first] - first).astype(np.int32)),
-                    pa.array(count.astype(np.int32)), pa.array(units.content(block, values, first, count), pa.binary())],
+                    pa.array(count.astype(np.int32)), pa.array(units.content(block, values, first, count, at[first]), pa.binary())],
                     [*KEY, "seed", "start", "anchor", "windows", "content"])
 
     return rows.join(shared_seeds(rows, units), KEY).mapInArrow(cut, CONTEXTS)

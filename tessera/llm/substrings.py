@@ -25,7 +25,7 @@ def word_units(window: int) -> Units:
         words = split_words(block)
         return words.hashes, words.offsets
 
-    def content(block: Block, values: np.ndarray, first: np.ndarray, count: np.ndarray) -> list[bytes]:
+    def content(block: Block, values: np.ndarray, first: np.ndarray, count: np.ndarray, at: np.ndarray) -> list[bytes]:
         data = gram_hashes(values, window).tobytes()
         return [data[8 * a:8 * b] for a, b in zip(first.tolist(), (first + count).tolist())]
 
