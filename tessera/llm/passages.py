@@ -44,7 +44,7 @@ def _symbols(content: bytes, anchor: int, seed: int) -> np.ndarray:
     after = content[anchor:]
     after += b"\0" * (-len(after) % 8)
     return np.concatenate((np.frombuffer(content, np.uint8, anchor).astype(np.uint64) + np.uint64(1),
-                           [np.uint64(seed) | np.uint64(256)], np.frombuffer(after, ">u8").astype(np.uint64) | np.uint64(0),
+                           [np.uint64(seed) | np.uint64(256)], np.frombuffer(after, ">u8").astype(np.uint64),
                            [np.uint64(0)]))
 
 
