@@ -5,6 +5,10 @@ a document with a smaller doc_id. The smallest hash of the short runs within a
 window is its seed. Equal windows have equal seeds, so only windows whose seed
 occurs in several documents need a closer look. They travel to the task of their
 seed as contexts: a context is a row of neighbouring windows with one seed.
+
+A common passage would bring its context from every place it stands in. So equal
+contexts are combined before they travel: a document sends each once, and only
+the first document of a block sends its content, as the others have it from there.
 """
 
 from __future__ import annotations
@@ -14,14 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import Block, blocks, gram_hashes, mix, window_minima, window_places
+from tessera.llm.hashing import Block, blocks, gram_hashes, mix, prefix_sums, span_hashes, window_minima, window_places
 
 KEY = ["place", "digest"]
 LAST = (1 << 63) - 1
-CONTEXTS = "place long, digest long, seed long, start long, anchor int, windows int, content binary"
+CONTEXTS = "place long, digest long, seed long, starts array<long>, anchor int, windows int, content binary"
 
 
 class Units(NamedTuple):
@@ -87,7 +92,8 @@ def shared_seeds(rows: DataFrame, units: Units) -> DataFrame:
 def contexts(rows: DataFrame, units: Units) -> DataFrame:
     """Contexts of the windows with shared seeds, in the columns of ``CONTEXTS``.
 
-    ``start`` is the first window's place in the document, ``anchor`` the seed's place from there.
+    ``starts`` are the places of the first window in the document, ``anchor`` is the seed's place from there.
+    ``content`` is NULL where an earlier document of the block has the same context; ``seed`` then only spreads the rows.
     """
     width = units.window - units.seed + 1
 
@@ -112,11 +118,28 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
                 sought = seed ^ mix((block.first + row).astype(np.uint64))
                 kept = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
                 first, count, row, seed = first[kept], count[kept], row[kept], seed[kept]
+                if not len(first):
+                    continue
+                anchor, source = at[first] - first, block.first + row
+                same = span_hashes(prefix_sums(values), first, first + count + units.window - 1) ^ mix(anchor.astype(np.uint64))
+                order = np.lexsort((source, place[source], same))
+                other = np.diff(same[order]) != 0
+                new = np.flatnonzero(np.concatenate(([True], other | (np.diff(source[order]) != 0))))
+                kind = np.concatenate(([0], np.cumsum(other)))
+                leader = place[source[order[np.concatenate(([True], other))]]][kind[new]]
+                starts = pa.ListArray.from_arrays(pa.array(np.append(new, len(order)), pa.int32()),
+                                                  pa.array((first - bounds[row])[order]))
+                one = order[new]
+                source = source[one]
+                sent = place[source] == leader
+                first, count = first[one], count[one]
+                content = np.full(len(one), None, object)
+                content[sent] = units.content(block, values, first[sent], count[sent], at[first[sent]])
+                spread = np.where(sent, seed[one], mix(place[source].view(np.uint64)))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(place[block.first + row]), pa.array(digest[block.first + row]), pa.array(seed.view(np.int64)),
-                    pa.array(first - bounds[row]), pa.array((at[first] - first).astype(np.int32)),
-                    pa.array(count.astype(np.int32)), pa.array(units.content(block, values, first, count, at[first]), pa.binary())],
-                    [*KEY, "seed", "start", "anchor", "windows", "content"])
+                    pa.array(place[source]), pa.array(digest[source]), pa.array(spread.view(np.int64)), starts,
+                    pa.array(anchor[one].astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(content, pa.binary())],
+                    [*KEY, "seed", "starts", "anchor", "windows", "content"])
 
     return rows.join(shared_seeds(rows, units), KEY).mapInArrow(cut, CONTEXTS)
 
@@ -131,11 +154,16 @@ def repeated_spans(rows: DataFrame, units: Units,
     content) and gives for every window the smallest place that has it.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
+        if not (batches := [b for b in batches if b.num_rows]):
+            return
+        table = pa.Table.from_batches(batches)
+        known = table.filter(pc.is_null(table["content"]))
+        yield from spans(known, np.arange(len(known)), np.zeros(len(known), np.int64), known["windows"].to_numpy() - 1)
+        table = table.filter(pc.is_valid(table["content"]))
+        if not len(table):
             return
-        place, digest, seed, start, anchor, windows = (table[i].to_numpy() for i in range(6))
-        least = earliest(place, seed, anchor, windows, table[6].to_pylist())
+        place, seed, anchor, windows = (table[c].to_numpy() for c in ("place", "seed", "anchor", "windows"))
+        least = earliest(place, seed, anchor, windows, table["content"].to_pylist())
         ends = np.cumsum(windows)
         again = np.flatnonzero(least < np.repeat(place, windows))
         if not len(again):
@@ -143,11 +171,21 @@ def repeated_spans(rows: DataFrame, units: Units,
         row = np.searchsorted(ends, again, "right")
         new = np.concatenate(([True], (np.diff(again) > 1) | (np.diff(row) > 0)))
         last = np.append(np.flatnonzero(new)[1:], len(again)) - 1
-        row, low = row[new], again[new]
-        offset = start[row] - (ends - windows)[row]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(place[row]), pa.array(digest[row]), pa.array(low + offset), pa.array(again[last] + offset + units.window)],
-            [*KEY, "start", "end"])
+        row, begin = row[new], (ends - windows)[row[new]]
+        yield from spans(table, row, again[new] - begin, again[last] - begin)
+
+    def spans(table: pa.Table, row: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Windows ``low`` to ``high`` of the contexts ``row``, wherever these start."""
+        starts = table["starts"].combine_chunks()
+        index, values = starts.offsets.to_numpy(), starts.values.to_numpy()
+        times = np.diff(index)[row]
+        which = np.repeat(np.arange(len(row)), times)
+        start = values[np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + index[row][which]]
+        row = row[which]
+        if len(row):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(table["place"].to_numpy()[row]), pa.array(table["digest"].to_numpy()[row]),
+                 pa.array(start + low[which]), pa.array(start + high[which] + units.window)], [*KEY, "start", "end"])
 
     first = _first_copies(rows)
     found = (contexts(rows.join(first, KEY, "left_semi"), units).repartition("seed")

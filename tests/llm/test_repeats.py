@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tessera.llm import passages, substrings
+from tessera.llm import passages, repeats, substrings
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -60,6 +60,17 @@ def test_substrings_match_brute_force(spark, seed):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_common_passage_travels_once(spark):
+    """A line that fills many documents is sent by one document of each block, once."""
+    line = "all rights reserved by the owners of this site "
+    rows = spark.createDataFrame([(i, f"page {i} " + line * 40, "") for i in range(50)], SCHEMA).coalesce(1)
+    found = repeats.contexts(repeats.keyed(rows), passages.byte_units(50))
+    sent = found.filter("content is not null").groupBy("place").count().collect()
+    assert len([r for r in sent if r["count"] > 8]) <= 1
+    assert found.count() < 50 * 16
+    assert {r.doc_id for r in passages.remove_passages(rows).collect() if r.spans} == set(range(1, 50))
+
+
 def test_edges(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert passages.remove_passages(empty).count() == substrings.remove_substrings(empty).count() == 0
