@@ -26,15 +26,17 @@ def running_total(df: DataFrame, partition: list[str], order: str, value: Column
 
 def previous_values(df: DataFrame, key: str, order: list[str], values: list[str],
                     segment: Column, prefix: str = "prev_",
-                    copies_of: list[str] | None = None) -> DataFrame:
+                    copies_of: list[str] | None = None, stretch: int = 1024) -> DataFrame:
     """Add ``prefix + v``: each value of the row just before this one within ``key`` by ``order``.
 
     A single key can hold a large share of all rows, so rows are windowed per
-    (key, segment) instead of per key. ``segment`` must not decrease along
-    ``order`` (for example a time bucket of the timestamp that leads
-    ``order``). The first row of a segment takes the last row of the key's
-    previous non-empty segment, from a one-row-per-segment table built with a
-    map-side ``max_by`` aggregate. ``order`` must be unique within a key.
+    (key, segment) instead of per key. ``segment`` is a whole number that must
+    not decrease along ``order`` (for example a time bucket of the timestamp
+    that leads ``order``). The first row of a segment takes the last row of the
+    key's previous non-empty segment, from a one-row-per-segment table built
+    with a map-side ``max_by`` aggregate. That table is split in the same way,
+    into stretches of ``stretch`` segments, so no window holds a key's whole
+    history. ``order`` must be unique within a key.
 
     ``copies_of`` names columns (with ``key``) on which equal rows are exact
     copies; one row per such group is kept. The rows are shuffled once, by
@@ -50,9 +52,8 @@ def previous_values(df: DataFrame, key: str, order: list[str], values: list[str]
         rows = rows.withColumn(prefix + v, F.lag(v).over(w))
     lasts = df.withColumn(seg, segment).groupBy(key, seg) \
         .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
-    by_segment = Window.partitionBy(key).orderBy(seg)
-    carry = lasts.select(F.col(key).alias("_ckey"), F.col(seg).alias("_cseg"),
-                         F.lag("_last").over(by_segment).alias("_carry"))
+    carry = _last_before(lasts, key, seg, stretch).select(
+        F.col(key).alias("_ckey"), F.col(seg).alias("_cseg"), "_carry")
     joined = rows.join(carry, (rows[key] == carry["_ckey"]) & (rows[seg] == carry["_cseg"]), "left")
     for v in values:
         joined = joined.withColumn(
@@ -60,6 +61,18 @@ def previous_values(df: DataFrame, key: str, order: list[str], values: list[str]
     return joined.drop(seg, "_rn", "_ckey", "_cseg", "_carry")
 
 
+def _last_before(lasts: DataFrame, key: str, seg: str, stretch: int) -> DataFrame:
+    """Add ``_carry`` to one row per (key, segment): ``_last`` of the key's previous segment."""
+    split = lasts.withColumn("_stretch", F.floor(F.col(seg) / stretch))
+    ends = split.groupBy(key, "_stretch").agg(F.max_by("_last", seg).alias("_end"))
+    before = ends.select(
+        F.col(key).alias("_bkey"), F.col("_stretch").alias("_bstretch"),
+        F.lag("_end").over(Window.partitionBy(key).orderBy("_stretch")).alias("_before"))
+    near = split.withColumn("_near", F.lag("_last").over(Window.partitionBy(key, "_stretch").orderBy(seg)))
+    return near.join(before, (near[key] == before["_bkey"]) & (near["_stretch"] == before["_bstretch"]), "left") \
+        .select(key, seg, F.coalesce("_near", "_before").alias("_carry"))
+
+
 def keep_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per group of ``keys`` (NULLs equal): the row with the lowest ``order``.
 

@@ -72,6 +72,17 @@ def test_ordinal_within_matches_brute_force(spark):
         assert all(got[(g, o)] == o + 1 for g, o in rows)
 
 
+def test_previous_values_of_one_busy_device(spark):
+    # One device has most of the readings, over many segments with gaps between them.
+    rows = [("busy", t, -t if t % 5 else None) for t in range(-300, 3000) if t % 97 < 60]
+    rows += [("quiet", t, t) for t in (-40, 7, 2500)]
+    df = spark.createDataFrame(rows, "dev string, t long, v long")
+    expected = {(d, t): rows[i - 1][2] if i and rows[i - 1][0] == d else None for i, (d, t, _) in enumerate(rows)}
+    for stretch in (2, 7, 1024):
+        out = previous_values(df, "dev", ["t"], ["v"], F.floor(F.col("t") / 10), stretch=stretch)
+        assert {(r.dev, r.t): r.prev_v for r in out.collect()} == expected
+
+
 def test_previous_values_across_segments(spark):
     # Readings of one device spread over several segments; the previous value crosses segment edges.
     rows = [(1, i, i * 10, float(i)) for i in range(12)] + [(2, 0, 5, 9.0)]
