@@ -13,9 +13,12 @@ distinct, so blocks stay balanced even when one x value is very common):
   in numpy;
 * pairs across blocks are counted by sweeping the cells in (y, block, x)
   order, range partitioned into chunks: each cell needs the weight of earlier
-  cells from earlier blocks, which a (chunk, block) weight table - at most
-  ``blocks * blocks`` entries - supplies across chunks. Cells with equal y in
-  earlier blocks are tied, not rising; their share is again a plain aggregate.
+  cells from earlier blocks, which a distributed (chunk, block) weight table
+  supplies across chunks. Cells with equal y in earlier blocks are tied, not
+  rising; their share is again a plain aggregate.
+
+The number of blocks follows the number of cells, so a task's work stays the
+same however large the table is.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import clamp
@@ -34,6 +37,8 @@ from tessera.sources.workspace import ensure_checkpoint_dir
 # Executors receive this module's functions by value, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CELLS_PER_BLOCK = 500_000
+
 
 def _earlier_smaller(pos_order_y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position j: weight of earlier positions with smaller y, and with equal y.
@@ -81,24 +86,39 @@ def _within_block(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"s": [float(np.sum(w * (less - greater)))]})
 
 
-def _across_blocks(base: np.ndarray, before_block: np.ndarray):
-    """Per chunk of the (y, block, x) order: sum of w_j * (2 A_j - weight of earlier blocks).
+def _across_blocks(cells: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+    """One chunk of the (y, block, x) order: sum of w_j * (2 A_j - weight of earlier blocks).
 
     A_j is the weight of cells before j in that order that lie in an earlier
-    block; ``base[q, b]`` holds the part coming from earlier chunks.
+    block; ``weights`` has, per block, the part from earlier chunks (``base``)
+    and the weight of all earlier blocks (``before``).
+    """
+    cells = cells.sort_values(["y", "_xb", "x"], kind="mergesort")
+    weights = weights.sort_values("_xb")
+    w = cells["w"].to_numpy(dtype=np.float64)
+    block = cells["_xb"].to_numpy(dtype=np.int64)
+    at = np.searchsorted(weights["_xb"].to_numpy(), block)
+    a = weights["base"].to_numpy()[at] + _earlier_smaller(block, w)[0]
+    return pd.DataFrame({"s": [float(np.sum(w * (2 * a - weights["before"].to_numpy()[at])))]})
+
+
+def _earlier_weights(by_y: DataFrame, blocks: int) -> DataFrame:
+    """Per chunk and block: weight of earlier blocks, in earlier chunks (``base``) and in all (``before``).
+
+    Running sums need every (chunk, block), with or without cells. That grid
+    is far smaller than the cells, and no window holds more than ``blocks`` rows.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = int(pdf["_yq"].iloc[0])
-        pdf = pdf.sort_values(["y", "_xb", "x"], kind="mergesort")
-        b = pdf["_xb"].to_numpy(dtype=np.int64)
-        w = pdf["w"].to_numpy(dtype=np.float64)
-        a = base[q, b].astype(np.float64)
-        for c in np.unique(b):
-            earlier = np.cumsum(np.where(b < c, w, 0.0)) - np.where(b < c, w, 0.0)
-            sel = b == c
-            a[sel] += earlier[sel]
-        return pd.DataFrame({"s": [float(np.sum(w * (2 * a - before_block[b])))]})
-    return run
+    spark = by_y.sparkSession
+    grid = spark.range(blocks * blocks).select(
+        F.floor(F.col("id") / blocks).cast("int").alias("_yq"), (F.col("id") % blocks).cast("int").alias("_xb"))
+    found = by_y.groupBy("_yq", "_xb").agg(F.sum("w").alias("w"))
+    filled = grid.join(found, ["_yq", "_xb"], "left").fillna(0.0, ["w"])
+    chunks = Window.partitionBy("_xb").orderBy("_yq")
+    earlier = Window.partitionBy("_yq").orderBy("_xb").rowsBetween(Window.unboundedPreceding, -1)
+    sums = filled.select("_yq", "_xb", (F.sum("w").over(chunks) - F.col("w")).alias("_above"),
+                         F.sum("w").over(Window.partitionBy("_xb")).alias("_all"))
+    return sums.select("_yq", "_xb", F.coalesce(F.sum("_above").over(earlier), F.lit(0.0)).alias("base"),
+                       F.coalesce(F.sum("_all").over(earlier), F.lit(0.0)).alias("before"))
 
 
 def kendall_tau_b(df: DataFrame, x: str, y: str, blocks: int | None = None) -> DataFrame:
@@ -106,29 +126,21 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, blocks: int | None = None) -> D
 
     tau-b = S / sqrt((P - Tx) * (P - Ty)) with P = n(n-1)/2 and Tx, Ty the
     pairs tied in each column; NULL when n < 2 or a column is constant.
-    ``blocks`` (default: shuffle partitions, at most 256) sets the number of
-    blocks and of chunks; the driver reads one weight per (chunk, block).
+    ``blocks`` sets the number of blocks and of chunks; by default one for
+    every ``CELLS_PER_BLOCK`` distinct (x, y) cells, but not fewer than 8.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    k = blocks or min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 256)
+    ensure_checkpoint_dir(df.sparkSession)
     used = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()) \
         .select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    cells = used.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    cells = used.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint(eager=True)
+    k = blocks or max(8, -(-cells.count() // CELLS_PER_BLOCK))
     by_x = cells.repartitionByRange(k, "x", "y").withColumn("_xb", F.spark_partition_id()) \
         .checkpoint(eager=True)
     by_y = by_x.repartitionByRange(k, "y", "_xb", "x").withColumn("_yq", F.spark_partition_id()) \
         .checkpoint(eager=True)
-    grid = np.zeros((k, k))
-    for r in by_y.groupBy("_yq", "_xb").agg(F.sum("w").alias("w")).collect():
-        grid[r["_yq"], r["_xb"]] = r["w"]
-    lower_chunks = np.cumsum(grid, axis=0) - grid
-    base = np.cumsum(lower_chunks, axis=1) - lower_chunks
-    block_tot = grid.sum(axis=0)
-    before_block = np.cumsum(block_tot) - block_tot
 
     within = by_x.groupBy("_xb").applyInPandas(_within_block, "s double")
-    across = by_y.groupBy("_yq").applyInPandas(_across_blocks(base, before_block), "s double")
+    across = by_y.groupBy("_yq").cogroup(_earlier_weights(by_y, k).groupBy("_yq")).applyInPandas(_across_blocks, "s double")
     rising = within.unionByName(across).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
 
     def shared_pairs(key: list[str], group: str):

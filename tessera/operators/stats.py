@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import clamp
 from tessera.operators.ordinals import ordinal_within
 
+# Executors receive this module's functions by value, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def missing(c: str, dtype: str) -> Column:
     """True where the cell is NULL, or NaN in a floating-point column."""
@@ -51,36 +58,62 @@ def pearson(a: str, b: str) -> Column:
     return F.when(varies, clamp(r, -1.0, 1.0))
 
 
+def _pair_moments(cols: int, means: list[float]):
+    """Arrow function: per task, one row of sums, minima and maxima for each pair of the upper triangle.
+
+    A pair counts the rows where both values are present. Values are taken
+    from the columns' means, so that large ones don't cancel.
+    """
+    first, second = np.triu_indices(cols)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, cols, cols))
+        low, high = np.full((cols, cols), np.inf), np.full((cols, cols), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            there = ~np.isnan(x)
+            for j in range(cols):
+                both = x[there[:, j]]
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(both, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(both, initial=-np.inf))
+            x = np.where(there, x - means, 0.0)
+            there = there.astype(float)
+            sums += [there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x]
+        n, total, squares, products = sums
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v) for v in (first, second, n[first, second], total[first, second], total[second, first],
+                                   squares[first, second], squares[second, first], products[first, second],
+                                   low[first, second], high[first, second], low[second, first], high[second, first])],
+            ["a", "b", "n", "x", "y", "xx", "yy", "xy", "x_min", "x_max", "y_min", "y_max"])
+
+    return moments
+
+
 def corr_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Long table (col_a, col_b, corr) over every ordered pair of ``cols``, diagonal included.
 
-    Each row is expanded into one (pair, x, y) entry per pair of the upper
-    triangle, and the entries are grouped by pair: every task combines its
-    rows into one partial result per pair before the shuffle, so only
-    ``pairs x tasks`` small rows move. The triangle is then mirrored.
+    Each task reduces its rows to one row per pair with matrix products, so
+    only ``pairs x tasks`` small rows move. NaN counts as missing. ``df`` is
+    read twice, first for the means: store it when it is costly to derive.
     """
-    pairs = list(combinations_with_replacement(cols, 2))
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    entries = values.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])))
-    x, y = F.col("x"), F.col("y")
-    both = x.isNotNull() & y.isNotNull()
-    sums = entries.groupBy("col_a", "col_b").agg(
-        F.regr_sxy(y, x).alias("_sxy"), F.regr_sxx(y, x).alias("_sxx"),
-        F.regr_syy(y, x).alias("_syy"),
-        # Exact spread checks: merged sums of squares can keep rounding noise for a constant column.
-        (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias("_vx"),
-        (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias("_vy"))
-    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    varies = F.coalesce(F.col("_vx") & F.col("_vy"), F.lit(False))
-    corr = F.when(~varies, F.lit(None).cast("double")) \
-        .when(F.col("col_a") == F.col("col_b"), F.lit(1.0)) \
-        .otherwise(clamp(r, -1.0, 1.0))
-    upper = sums.select("col_a", "col_b", corr.alias("corr"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")) \
-        .select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
-    return upper.unionByName(lower)
+    means = values.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))) for c in cols]).first()
+    found = values.mapInArrow(
+        _pair_moments(len(cols), [m or 0.0 for m in means]),
+        "a long, b long, n double, x double, y double, xx double, yy double, xy double,"
+        " x_min double, x_max double, y_min double, y_max double")
+    total = found.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")],
+                                        *[F.min(c).alias(c) for c in ("x_min", "y_min")],
+                                        *[F.max(c).alias(c) for c in ("x_max", "y_max")])
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    r = F.try_divide(F.col("xy") - x * y / n, F.sqrt((F.col("xx") - x * x / n) * (F.col("yy") - y * y / n)))
+    varies = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
+    corr = F.when(varies, F.when(F.col("a") == F.col("b"), 1.0).otherwise(clamp(r, -1.0, 1.0)))
+    names = F.array(*[F.lit(c) for c in cols])
+    upper = total.select(names[F.col("a")].alias("col_a"), names[F.col("b")].alias("col_b"), corr.alias("corr"))
+    lower = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    own = F.struct("col_a", "col_b", "corr")
+    return upper.select(F.inline(F.when(F.col("col_a") == F.col("col_b"), F.array(own)).otherwise(F.array(own, lower))))
 
 
 def category_codes(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:

@@ -102,7 +102,8 @@ def encoded_films(spark: SparkSession, root: str) -> DataFrame:
 
 def film_encoded_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the 16 encoded film columns."""
-    return corr_pairs(encoded_films(spark, root), ENCODED_COLUMNS)
+    encoded = materialize(spark, encoded_films(spark, root), run_folder(spark, "encoded-films"))
+    return corr_pairs(encoded, ENCODED_COLUMNS)
 
 
 def film_strong_pairs(spark: SparkSession, root: str, out_dir: str,

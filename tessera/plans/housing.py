@@ -149,7 +149,8 @@ GROUP BY sold_as_vacant ORDER BY n, sold_as_vacant NULLS FIRST
 
 def property_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Surplus copies of sales recorded more than once, with their number in the group."""
-    filled = fill_addresses(sales(spark, root))
+    columns = sales(spark, root).select("unique_id", *SALE_KEYS)
+    filled = materialize(spark, fill_addresses(columns), run_folder(spark, "filled-addresses"))
     surplus = surplus_rows(filled, SALE_KEYS, "unique_id", "row_num")
     return surplus.select("unique_id", "parcel_id", "property_address", "sale_price", "sale_date",
                           "legal_reference", "row_num")

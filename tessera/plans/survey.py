@@ -15,7 +15,7 @@ from tessera.operators.graph import (
     band_score, column_sums, degrees, list_columns, min_max_scale, selected_pairs,
     signed_score_literal, signed_score_ranks, to_long,
 )
-from tessera.sources import read_table, run_folder, write_table
+from tessera.sources import materialize, read_table, run_folder, write_table
 from tessera.sources.schemas import BALLOT_OPTIONS
 
 OPTIONS = list(BALLOT_OPTIONS)
@@ -97,12 +97,16 @@ def signed_weights(rows: DataFrame, mode: str = "literal") -> DataFrame:
                        per_option=[flags])
 
 
-def signed_graph(spark: SparkSession, root: str, mode: str, out_dir: str | None) -> DataFrame:
-    """Vertex table of the ``form_c`` graph: weight, scaled weight, degree, node_size = 200 * degree."""
+def signed_graph(spark: SparkSession, root: str, mode: str, out_dir: str) -> DataFrame:
+    """Vertex table of the ``form_c`` graph: weight, scaled weight, degree, node_size = 200 * degree.
+
+    The weights are stored before their bounds are taken, so the ballots are scored once.
+    """
     rows = _form(spark, root, "form_c")
     name = f"form_c_{mode}"
     edges = _stored_edges(spark, selected_pairs(rows, OPTIONS, []), out_dir, name)
-    scored = min_max_scale(signed_weights(rows, mode), "weight", "scaled")
+    weights = materialize(spark, signed_weights(rows, mode), f"{out_dir}/{name}_weights")
+    scored = min_max_scale(weights, "weight", "scaled")
     vertices = degrees(edges, scored).select(
         "option", "weight", "scaled", "degree", (F.col("degree") * 200).cast("long").alias("node_size"))
     return _stored_vertices(spark, vertices, out_dir, name)
@@ -113,7 +117,7 @@ def option_scores_signed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def option_scores_signed_ranks(spark: SparkSession, root: str) -> DataFrame:
-    return signed_graph(spark, root, "ranks", None)
+    return signed_graph(spark, root, "ranks", run_folder(spark, "option_scores_signed_ranks"))
 
 
 _NUMBER = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
