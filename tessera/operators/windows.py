@@ -103,3 +103,26 @@ def surplus_rows(df: DataFrame, keys: list[str], order: str, out: str = "row_num
     candidates = df.join(repeated, cond, "left_semi")
     numbered = ordinal_within(candidates, keys, [order], out, partitions=partitions)
     return numbered.where(F.col(out) >= 2).withColumn(out, F.col(out).cast("int"))
+
+
+def gap_runs(df: DataFrame, key: str, ts: str, gap_seconds: int, sums: list[str] = (),
+             lows: list[str] = (), highs: list[str] = ()) -> DataFrame:
+    """One row per run of ``key``: rows in ``ts`` order with at most ``gap_seconds`` between neighbours.
+
+    Adds started_at and ended_at, and the runs' sums, minima and maxima of the
+    named columns. Rows are first reduced to runs within each hour, and those
+    then meet across hours, so no window holds all rows of a busy key.
+    """
+    def merged(rows: DataFrame, within: list[str]) -> DataFrame:
+        w = Window.partitionBy(*within).orderBy("started_at", "ended_at")
+        apart = F.col("started_at") - F.lag("ended_at").over(w) > F.make_dt_interval(secs=F.lit(gap_seconds))
+        numbered = rows.withColumn("_new", F.coalesce(apart, F.lit(False)).cast("int")) \
+            .withColumn("_run", F.sum("_new").over(w))
+        return numbered.groupBy(*within, "_run").agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+            *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows],
+            *[F.max(c).alias(c) for c in highs]).drop("_run")
+
+    rows = df.select(key, F.col(ts).alias("started_at"), F.col(ts).alias("ended_at"), *sums, *lows, *highs,
+                     F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / 3600).alias("_hour"))
+    return merged(merged(rows, [key, "_hour"]).drop("_hour"), [key])

@@ -310,3 +310,51 @@ FROM (SELECT *, COALESCE(project, '') || '-' || COALESCE(overall_task, '') AS re
 
 
 CABLE_TASK_RECORDS_SQL = "SELECT * FROM cable_tests WHERE project = '24-117' AND overall_task = 'T1'"
+
+
+# Cells that hold a limit under another name than ``<limit>_limit``.
+LIMIT_CELLS = {
+    "shield_min": "conductor_shield_thickness_min_limit",
+    "covering_min": "covering_thickness_min_limit",
+    "xlpe_min": "xlpe_thickness_min_limit",
+    "tracking_min": "tracking_thickness_min_limit",
+    "tracking_elong_ums": "tracking_layer_elongation_ums_limit",
+    "tracking_elong_dnms": "tracking_layer_elongation_dnms_limit",
+    "xlpe_elong_ums": "xlpe_layer_elongation_ums_limit",
+    "xlpe_elong_dnms": "xlpe_layer_elongation_dnms_limit",
+}
+
+
+def cable_limit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Limits typed into test records that are missing, unreadable or differ from the catalogue.
+
+    If the catalogue has several specifications for a cable and customer, the first one counts.
+    """
+    catalogue = specs(spark, root)
+    first = catalogue.groupBy(_match_key("cable_description"), _match_key("customer")) \
+        .agg(F.min_by(F.struct(*catalogue.columns), "spec_id").alias("spec")).select("spec.*")
+    cells = F.array(*[F.struct(F.lit(cell).alias("limit_column"), F.col(cell).alias("typed_value"),
+                               F.col(f"_spec_{limit}").alias("spec_value"))
+                      for limit in CABLE_LIMITS for cell in [LIMIT_CELLS.get(limit, f"{limit}_limit")]])
+    typed = decimal_number("typed_value")
+    problem = (F.when(F.coalesce(F.trim("typed_value"), F.lit("")) == "", "missing")
+               .when(typed.isNull(), "unreadable").when(typed != F.col("spec_value"), "differs"))
+    return attach_limits(records(spark, root), first) \
+        .select("entry", "sample_id", F.col("_spec_id").alias("spec_id"), F.inline(cells)) \
+        .where(F.col("spec_value").isNotNull()).withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+CABLE_LIMIT_AUDIT_SQL = """
+WITH first AS (SELECT * FROM cable_specs QUALIFY row_number() OVER (
+  PARTITION BY lower(rtrim(cable_description)), lower(rtrim(customer)) ORDER BY spec_id) = 1),
+held AS (""" + "\nUNION ALL\n".join(
+    f"SELECT t.entry, t.sample_id, s.spec_id, '{cell}' AS limit_column, t.{cell} AS typed_value, s.{limit} AS spec_value "
+    "FROM cable_tests t JOIN first s ON lower(rtrim(t.cable_description)) = lower(rtrim(s.cable_description)) "
+    f"AND lower(rtrim(t.customer)) = lower(rtrim(s.customer)) WHERE s.{limit} IS NOT NULL"
+    for limit in CABLE_LIMITS for cell in [LIMIT_CELLS.get(limit, f"{limit}_limit")]) + """),
+judged AS (SELECT *, CASE
+  WHEN COALESCE(trim(typed_value), '') = '' THEN 'missing'
+  WHEN NOT regexp_full_match(trim(typed_value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN 'unreadable'
+  WHEN TRY_CAST(trim(typed_value) AS DOUBLE) <> spec_value THEN 'differs' END AS problem FROM held)
+SELECT * FROM judged WHERE problem IS NOT NULL
+"""

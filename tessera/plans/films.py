@@ -11,7 +11,8 @@ from tessera.operators.relational import top_k
 from tessera.operators.stats import (
     category_codes, corr_pairs, encode_with_codes, linear_fit, null_profile, scatter_bins, spearman,
 )
-from tessera.sources import materialize, read_table, run_folder
+from tessera.sources import materialize, read_csv, read_table, run_folder
+from tessera.sources.schemas import TABLES
 
 NUMERIC_COLUMNS = ["year", "score", "votes", "budget", "gross", "runtime"]
 TEXT_COLUMNS = ["name", "rating", "genre", "released", "director", "writer", "star", "country",
@@ -25,6 +26,14 @@ def films(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "films")
 
 
+def load_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Film listings from a CSV export with a header line; blank cells and NaN are missing values."""
+    rows = read_csv(spark, path, TABLES["films"])
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if kind == "string"
+                         else F.when(~F.isnan(c), F.col(c)).alias(c) if kind == "double" else c
+                         for c, kind in rows.dtypes])
+
+
 def whole_money(df: DataFrame) -> DataFrame:
     """Budget and gross cut to whole numbers toward zero."""
     return df.withColumns({c: F.col(c).cast("long").cast("double") for c in ("budget", "gross")})

@@ -9,6 +9,7 @@ from tessera.functions import clamp
 from tessera.operators.telemetry import (
     approx_distance, bearing, distinct_readings, heading_error, with_previous,
 )
+from tessera.operators.windows import gap_runs
 from tessera.sources import read_table
 
 ON_TARGET_DEGREES = 3
@@ -94,3 +95,47 @@ SELECT DISTINCT device_id, seq, ts, velocity, CAST(greatest(least(velocity, 510)
        COALESCE(abs(velocity) > 510, false) AS capped
 FROM robot_poses
 """
+
+
+def robot_run_report(spark: SparkSession, root: str, gap_seconds: int = 60) -> DataFrame:
+    """How far and how directly each robot run drove, how well it held its heading and what battery it used.
+
+    A pause of more than ``gap_seconds`` ends a run. Battery readings of 0 are missing ones.
+    """
+    p = with_previous(poses(spark, root), ["x", "y", "ts"])
+    square = lambda c: F.pow(c.cast("double"), F.lit(2.0))
+    distance = lambda ax, ay, bx, by: F.sqrt(square(F.col(ax) - F.col(bx)) + square(F.col(ay) - F.col(by)))
+    driven = F.col("ts") - F.col("prev_ts") <= F.make_dt_interval(secs=F.lit(gap_seconds))
+    charge = F.when(F.col("battery") != 0, F.struct("ts", "seq", "battery"))
+    place = F.struct("ts", "seq", "x", "y")
+    readings = p.select(
+        "device_id", "ts", F.lit(1).alias("n_readings"),
+        F.when(driven, distance("x", "y", "prev_x", "prev_y")).otherwise(0.0).alias("path_length"),
+        (F.abs(heading_error()) <= ON_TARGET_DEGREES).cast("int").alias("on_target"),
+        place.alias("first"), place.alias("last"), charge.alias("full"), charge.alias("left"))
+    runs = gap_runs(readings, "device_id", "ts", gap_seconds, sums=["n_readings", "path_length", "on_target"],
+                    lows=["first", "full"], highs=["last", "left"])
+    return runs.select(
+        "device_id", "started_at", "ended_at", "n_readings", "path_length",
+        distance("last.x", "last.y", "first.x", "first.y").alias("displacement"),
+        (F.col("on_target") * 100.0 / F.col("n_readings")).alias("on_target_pct"),
+        (F.col("full.battery") - F.col("left.battery")).alias("battery_used"))
+
+
+ROBOT_RUN_REPORT_SQL = """
+WITH poses AS (SELECT DISTINCT * FROM robot_poses),
+moves AS (SELECT *, ts - lag(ts) OVER w <= INTERVAL 60 SECOND AS same,
+                 sqrt(pow(x - lag(x) OVER w, 2) + pow(y - lag(y) OVER w, 2)) AS step
+          FROM poses WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)),
+runs AS (SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (
+           PARTITION BY device_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run FROM moves)
+SELECT device_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_readings,
+       COALESCE(sum(step) FILTER (same), 0.0) AS path_length,
+       sqrt(pow(last(x ORDER BY ts, seq) - first(x ORDER BY ts, seq), 2)
+            + pow(last(y ORDER BY ts, seq) - first(y ORDER BY ts, seq), 2)) AS displacement,
+       100.0 * count(*) FILTER (least(abs(heading - target) % 360, 360 - abs(heading - target) % 360) <= 3)
+         / count(*) AS on_target_pct,
+       first(battery ORDER BY ts, seq) FILTER (battery <> 0)
+         - last(battery ORDER BY ts, seq) FILTER (battery <> 0) AS battery_used
+FROM runs GROUP BY device_id, run
+"""

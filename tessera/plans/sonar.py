@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.telemetry import distinct_readings, echo_distance, jump_flag, with_previous
+from tessera.operators.windows import gap_runs
 from tessera.sources import read_table
 
 PROXIMITY_CM = 12.0
@@ -93,3 +94,24 @@ SELECT device_id, count(*) AS n_readings, count(*) FILTER (WHERE distance_cm IS
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM ({SONAR_JUMPS_SQL}) GROUP BY device_id
 """
+
+
+def sonar_obstacle_episodes(spark: SparkSession, root: str, gap_seconds: int = 60) -> DataFrame:
+    """Proximity alerts joined into episodes, so that one approach of an obstacle raises one notice.
+
+    Alerts of a device at most ``gap_seconds`` apart belong together, whatever is read between them.
+    """
+    alerts = sonar_proximity_alerts(spark, root).select(
+        "device_id", "ts", F.lit(1).alias("n_alerts"), F.col("distance_cm").alias("closest_cm"))
+    return gap_runs(alerts, "device_id", "ts", gap_seconds, sums=["n_alerts"], lows=["closest_cm"])
+
+
+SONAR_OBSTACLE_EPISODES_SQL = f"""
+WITH alerts AS ({SONAR_PROXIMITY_ALERTS_SQL}),
+marked AS (SELECT *, COALESCE(ts - lag(ts) OVER w > INTERVAL 60 SECOND, true) AS starts
+           FROM alerts WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY device_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run
+             FROM marked)
+SELECT device_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_alerts, min(distance_cm) AS closest_cm
+FROM numbered GROUP BY device_id, run
+"""

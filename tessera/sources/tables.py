@@ -39,8 +39,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With a schema the types are fixed; without one they are inferred, which
     costs an extra pass over the data and should stay a one-off exploration.
+    Quoted cells may hold line breaks, so each file is read by one task: export
+    a large table to many files. Spaces around text are kept.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.options(header=True, escape='"', multiLine=True,
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
