@@ -32,36 +32,31 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _next_long(words: Words) -> np.ndarray:
-    """For each long word the hash of the next long word of the same document; else 0."""
-    found = np.zeros(len(words.hashes), np.uint64)
+def _long_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of long words and, for each, of the next long word of the same document."""
     long = np.flatnonzero(words.ends - words.starts >= LONG_BYTES)
     document = np.searchsorted(words.offsets, long, "right")
     same = np.flatnonzero(document[1:] == document[:-1])
-    found[long[same]] = words.hashes[long[same + 1]]
-    return found
+    return long[same], long[same + 1]
 
 
-def _followers(word: np.ndarray, after: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent of the hashes ``after`` each word, and its share of the word's count."""
-    follower, share = np.zeros(len(n), np.uint64), np.zeros(len(n))
-    order = np.lexsort((after, word))
-    word, after = word[order], after[order]
-    first = np.flatnonzero(np.concatenate(([True], (word[1:] != word[:-1]) | (after[1:] != after[:-1])))[:len(word)])
-    times = np.diff(np.append(first, len(word)))
-    order = np.argsort(times, kind="stable")
-    # Of several assignments to one word the last stays, which is the most frequent.
-    follower[word[first[order]]], share[word[first[order]]] = after[first[order]], times[order]
-    return follower, share / np.maximum(n, 1)
+def _next_long(words: Words) -> np.ndarray:
+    """For each long word the hash of the next long word of the same document; else 0."""
+    found = np.zeros(len(words.hashes), np.uint64)
+    long, after = _long_pairs(words)
+    found[long] = words.hashes[after]
+    return found
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """Different words of ``documents`` (text, training): (hash, word, n, share, follower).
 
     ``n`` is the count in training texts, ``follower`` the long word most often
-    next there and ``share`` how often, in the block of texts where most.
+    next in all of them (of equals, the one with the largest hash) and ``share``
+    how often, of the word's count. Both are 0 for a word that none follows.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["hash", "word", "follower", "n"]
         for batch in batches:
             training = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for block in blocks(batch.column(0), 4 << 20):
@@ -69,19 +64,26 @@ def count_words(documents: DataFrame) -> DataFrame:
                 counted = np.repeat(training[block.first:block.first + len(words.offsets) - 1], np.diff(words.offsets))
                 hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
                 n = np.bincount(inverse, counted, len(hashes)).astype(np.int64)
-                after = _next_long(words)
-                linked = counted & (after != 0)
-                follower, share = _followers(inverse[linked], after[linked], n)
                 text = LOWER[block.data].tobytes()
                 spelled = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(spelled, pa.binary()), pa.array(n),
-                     pa.array(share), pa.array(follower.view(np.int64))], ["hash", "word", "n", "share", "follower"])
-
-    counted = documents.select("text", "training").mapInArrow(
-        count, "hash long, word binary, n long, share double, follower long")
-    return (counted.groupBy("hash", "word").agg(F.sum("n").alias("n"), F.max(F.struct("share", "follower")).alias("next"))
-            .select("hash", "word", "n", "next.share", "next.follower"))
+                    [pa.array(hashes.view(np.int64)), pa.array(spelled, pa.binary()), pa.nulls(len(n), pa.int64()), pa.array(n)], names)
+                long, after = _long_pairs(words)
+                long, after = long[counted[long]], after[counted[long]]
+                pairs, n = np.unique(inverse[long] * len(hashes) + inverse[after], return_counts=True)
+                word, follower = np.divmod(pairs, max(1, len(hashes)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[word].view(np.int64)), pa.nulls(len(n), pa.binary()),
+                     pa.array(hashes[follower].view(np.int64)), pa.array(n)], names)
+
+    # Words and pairs are summed over the whole corpus before a word's followers are compared.
+    counted = (documents.select("text", "training").mapInArrow(count, "hash long, word binary, follower long, n long")
+               .groupBy("hash", "word", "follower").agg(F.sum("n").alias("n")))
+    pair = F.col("follower").isNotNull()
+    return (counted.groupBy("hash").agg(F.max("word").alias("word"), F.sum(F.when(~pair, F.col("n"))).alias("n"),
+                                        F.max(F.when(pair, F.struct("n", "follower"))).alias("next"))
+            .select("hash", "word", "n", F.coalesce(F.col("next.n") / F.col("n"), F.lit(0.0)).alias("share"),
+                    F.coalesce("next.follower", F.lit(0)).alias("follower")))
 
 
 def count_grams(words: DataFrame, order: int) -> DataFrame:

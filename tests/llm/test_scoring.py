@@ -90,6 +90,17 @@ def test_held_out_texts_score_above_word_frequencies(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_followers_are_counted_over_all_texts(spark):
+    # Each text fills a block of its own, and the last one holds the word just once.
+    filler = " x" * (2 << 20)
+    texts = ["station platform " * 3 + "station tickets" + filler, "station platform " * 2 + filler, "station weather" + filler]
+    docs = spark.createDataFrame([(t, True) for t in texts] + [("station holiday " * 20, False)], "text string, training boolean")
+    found = {bytes(r.word).decode(): r for r in scoring.count_words(docs.coalesce(1)).collect()}
+    assert (found["station"].n, found["station"].share) == (7, 5 / 7)
+    assert found["station"].follower == found["platform"].hash
+    assert (found["holiday"].n, found["holiday"].share, found["x"].share, found["x"].follower) == (0, 0, 0, 0)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], SCHEMA)
     assert scoring.score_documents(docs.limit(0), F.lit(True)).count() == 0
