@@ -21,7 +21,8 @@ from tessera.llm.storage import corpus_table, stored
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-BANDS = 16
+BANDS = 32
+PER_BLOCK = 400
 _RANDOM = np.random.default_rng(20240229)
 FACTORS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, np.uint64)
@@ -70,16 +71,32 @@ def minhash(text: Column) -> Column:
     return F.arrow_udf(of_batch, "string")(text)
 
 
-def _jaccard(a: Column, b: Column) -> Column:
-    both = F.size(F.array_intersect(a, b))
-    return both / (F.size(a) + F.size(b) - both)
+def _links(sets: pa.ListArray, similarity: float) -> tuple[list[int], list[int]]:
+    """Pairs of alike sets that connect all sets whose Jaccard similarity is at least ``similarity``."""
+    starts = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+    known, items = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    sizes, group = np.diff(starts), np.arange(len(sets))
+    left, right = [], []
+    for i in range(len(sets) - 1):
+        if (group[i + 1:] == group[i]).all():
+            continue
+        own = np.zeros(len(known), bool)
+        own[items[starts[i]:starts[i + 1]]] = True
+        both = np.add.reduceat(own[items[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1], dtype=np.int64)
+        for j in np.flatnonzero(both / (sizes[i] + sizes[i + 1:] - both) >= similarity) + i + 1:
+            if group[j] != group[i]:
+                left.append(i)
+                right.append(int(j))
+                group[group == group[j]] = group[i]
+    return left, right
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group documents whose shingle sets are alike: (doc_id, component_id), one row per input row.
 
-    Distinct signatures that agree in a whole band meet in the band's smallest
-    signature; the Jaccard similarity of the two shingle sets is then checked.
+    Different shingle sets whose signatures agree in a whole band are all
+    compared with each other, large buckets in blocks that each pair of slots
+    forms. At a similarity of 0.8 about one pair in 20 million shares no band.
     ``component_id`` is the smallest doc_id reachable. NULL texts count as
     empty, empty texts equal each other, and an empty table gives no rows.
     """
@@ -87,24 +104,35 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         return pa.array([np.unique(h[a:b]).view(np.int64) for _, h, i in shingles(texts) for a, b in zip(i, i[1:])],
                         pa.list_(pa.int64()))
 
+    def links(block: pa.Table) -> pa.Table:
+        left, right = _links(block["shingles"].combine_chunks(), similarity)
+        return pa.table({"a": block["node"].take(pa.array(left, pa.int64())), "b": block["node"].take(pa.array(right, pa.int64()))})
+
     shingle_sets.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    node = F.concat_ws("-", F.hex(F.xxhash64("shingles")), F.hex(F.xxhash64(F.lit(1), "shingles")))
     prints = stored(documents.select("doc_id", minhash(F.col("text")).alias("print"),
-                                     F.arrow_udf(shingle_sets, "array<long>")("text").alias("shingles")), "minhash")
-    distinct = prints.groupBy("print").agg(F.first("shingles").alias("shingles"))
+                                     F.arrow_udf(shingle_sets, "array<long>")("text").alias("shingles"))
+                    .withColumn("node", node), "minhash")
     width = PERMUTATIONS * 4 // BANDS
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
         b.alias("band"), F.substring("print", b * width + 1, F.lit(width)).alias("part"))))
-    banded = prints.select("print").distinct().select("print", band.alias("at"))
-    pairs = (banded.join(banded.groupBy("at").agg(F.min("print").alias("leader")), "at")
-             .filter("print <> leader").select("print", "leader").distinct())
-    near = (pairs.join(distinct, "print")
-            .join(distinct.select(F.col("print").alias("leader"), F.col("shingles").alias("others")), "leader")
-            .filter(_jaccard(F.col("shingles"), F.col("others")) >= similarity))
-    groups = (prints.groupBy("print").agg(F.min("doc_id").alias("smallest"))
-              .join(components(near, "print", "leader"), F.col("print") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "print")))
+    banded = prints.select("node", "print").distinct().select("node", band.alias("at"))
+    # Alike texts meet in many bands; buckets with the same members are compared once.
+    buckets = (banded.groupBy("at").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
+                                        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("check"))
+               .filter("n > 1").groupBy("n", "members", "check").agg(F.min("at").alias("at")))
+    slots = F.ceil(F.col("n") / PER_BLOCK)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1), lambda i: (i != F.col("slot")) | (F.col("slots") == 1))
+    placed = (banded.join(buckets.select("at", slots.alias("slots")), "at")
+              .withColumn("slot", F.pmod(F.xxhash64("node"), F.col("slots"))).withColumn("other", F.explode(others))
+              .select("at", F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high"), "node"))
+    near = (placed.join(prints.select("node", "shingles").dropDuplicates(["node"]), "node")
+            .groupBy("at", "low", "high").applyInArrow(links, "a string, b string"))
+    groups = (prints.groupBy(F.col("node").alias("own")).agg(F.min("doc_id").alias("smallest"))
+              .join(components(near, "a", "b"), F.col("own") == F.col("node"), "left")
+              .select("own", "smallest", F.coalesce("root", "own").alias("root")))
     smallest = groups.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return (prints.select("doc_id", "print").join(groups.select("print", "root"), "print").join(smallest, "root")
+    return (prints.select("doc_id", F.col("node").alias("own")).join(groups.select("own", "root"), "own").join(smallest, "root")
             .select("doc_id", "component_id"))
 
 

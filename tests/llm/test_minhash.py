@@ -55,3 +55,17 @@ def test_near_duplicates(spark):
     rows += [(20 + i, " ".join([*b, "end"]), "x") for i, b in enumerate(base)] + [(5, None, "x"), (6, "", "x"), rows[0]]
     found = {(r.doc_id, r.component_id) for r in minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {(10 + i, 10 + i) for i in range(4)} | {(20 + i, 10 + i) for i in range(4)} | {(5, 5), (6, 5)}
+
+
+def test_alike_texts_among_shared_boilerplate(spark, monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: [str(rng.randrange(10 ** 9)) for _ in range(n)]
+    shared, rows = words(760), []
+    for i in range(60):
+        own = shared + words(40)
+        rows += [(2 * i, " ".join(own + words(88)), "x"), (2 * i + 1, " ".join(own + words(88)), "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for per_block in (7, 400):
+        monkeypatch.setattr(minhash, "PER_BLOCK", per_block)
+        found = {(r.doc_id, r.component_id) for r in minhash.near_duplicates(docs).collect()}
+        assert found == {(i, i - i % 2) for i in range(120)}
