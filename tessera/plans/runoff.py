@@ -1,4 +1,8 @@
-"""Instant runoff of the ranked-choice survey."""
+"""Instant runoff of the ranked-choice survey's forms with a single order of preference.
+
+``form_a`` ranks 1 to 5 and ``form_b`` 11 to 15. ``form_c`` mixes both bands,
+at times in one cell, so its ballots have no single order and are left out.
+"""
 
 from __future__ import annotations
 
@@ -56,7 +60,7 @@ def runoff(orders: DataFrame, options: list[str]) -> list[tuple[str, str, int, i
 
 
 def ranked_choice_runoff(spark: SparkSession, root: str) -> DataFrame:
-    """The order in which options drop out of each form's instant runoff, and the winner."""
+    """The order in which options drop out of the instant runoffs of form_a and form_b, and the winners."""
     orders = materialize(spark, preferences(read_table(spark, root, "ballots"), BALLOT_OPTIONS, FORM_RANKS),
                          run_folder(spark, "ballot-preferences"))
     return spark.createDataFrame(runoff(orders, BALLOT_OPTIONS), "form string, option string, place int, votes long")
