@@ -35,18 +35,18 @@ Packing = dict[Pattern, int]
 
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """Encoder for a byte-level BPE file whose ids follow the order of its merges; special tokens are plain text."""
+    """Encoder for a byte-level BPE file whose ids follow the order of its merges; its added tokens keep their own ids."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
+    if any(t[rule] for t in content["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
     # Byte-level vocabularies write printable bytes as themselves and the rest as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
     to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
-    ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items() if all(c in to_byte for c in token)}
-    special = [t for t in ranks if t.startswith(b"<|") and t.endswith(b"|>")]
-    for token in special:
-        del ranks[token]
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(to_byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -62,7 +62,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

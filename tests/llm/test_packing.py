@@ -26,13 +26,12 @@ def check_places(rows, capacity):
 
 def test_pieces_are_whole_and_sequences_gapless(spark):
     rng = random.Random(1)
-    texts = [None, "", "<|endoftext|> é\n\n x", "word " * 3000] + [
+    texts = [None, "", "<|endoftext|> é\n\n x", "one  <|endoftext|><|endoftext|>\n two <|endoftext", "word " * 3000] + [
         "".join(rng.choice("ab cdé,1\n") for _ in range(rng.randint(1, 900))) for _ in range(60)]
-    rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash"), (None, "no id", "clash")]
+    rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(4, texts[4], "clash"), (None, "no id", "clash")]
     path = packing.default_tokenizer()
     found = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), path, 256).collect()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     expected = Counter()
     for doc_id, text, _ in rows:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
