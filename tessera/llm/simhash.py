@@ -118,6 +118,16 @@ def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
             .mapInArrow(links, "a long, b long").distinct())
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Stored rows with a fingerprint, each with its group's ``root`` and smallest doc_id, ``component_id``."""
+    roots = components(near_links(prints, max_bits), "a", "b")
+    groups = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+              .join(roots, F.col("fingerprint") == F.col("node"), "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    smallest = groups.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    return prints.join(groups.select("fingerprint", "root").join(smallest, "root"), "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked: (doc_id, fingerprint, component_id).
 
@@ -127,23 +137,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     doc_id gets a component but never names one. An empty table gives no rows.
     """
     prints = stored(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
-    roots = components(near_links(prints, max_bits), "a", "b")
-    groups = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-              .join(roots, F.col("fingerprint") == F.col("node"), "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = groups.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = groups.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(prints, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows without doc_id can't be told apart and all stay.
+    Of different texts in a group that share this doc_id, the one with the
+    smallest hash stays. Rows without doc_id can't be told apart and all stay.
     """
-    found = near_duplicates(documents, shingle_words, max_bits)
-    first = found.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text_hash = F.xxhash64("text").alias("text_hash")
+    prints = stored(documents.select("doc_id", text_hash, simhash(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    first = (_grouped(prints, max_bits).filter("doc_id = component_id")
+             .groupBy("root", "doc_id").agg(F.min("text_hash").alias("text_hash")))
+    kept = (documents.select("doc_id", text_hash, F.struct("*").alias("document"))
+            .join(first, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("document.*"))
     return kept.unionByName(documents.filter("doc_id is null"))
 
 

@@ -82,3 +82,11 @@ def test_empty_table_and_missing_ids(spark):
 def test_shingle_hash_is_the_one_spark_computes(spark):
     row = spark.range(1).select(F.xxhash64(F.lit("one two")).alias("h"), simhash.simhash(F.lit("One  two")).alias("f")).first()
     assert row.h == row.f
+
+
+def test_different_texts_with_one_id_are_both_kept(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(200)) for name in ("river", "engine")]
+    rows = [(1, texts[0], "x"), (1, texts[1], "x"), (1, texts[1], "x"), (2, texts[0], "x"), (None, texts[0], "x")]
+    found = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, text_hash string"))
+    assert sorted(tuple(r) for r in found.filter("doc_id is not null").collect()) == sorted(rows[:2])
+    assert found.filter("doc_id is null").count() == 1
