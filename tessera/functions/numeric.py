@@ -15,6 +15,11 @@ def percent(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double")) * F.lit(100.0)
 
 
+def is_positive(c: Column | str) -> Column:
+    """Whether a number is above 0 and finite."""
+    return (_col(c) > 0) & (_col(c) < float("inf"))
+
+
 def snap_to_grid(c: Column | str, step: int) -> Column:
     """Index of the nearest grid point of spacing ``step``; halves round up."""
     return F.floor(_col(c) / F.lit(step) + F.lit(0.5)).cast("int")

@@ -105,24 +105,46 @@ def surplus_rows(df: DataFrame, keys: list[str], order: str, out: str = "row_num
     return numbered.where(F.col(out) >= 2).withColumn(out, F.col(out).cast("int"))
 
 
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column, segment: Column, out: str,
+                before: bool = False, stretch: int = 1024) -> DataFrame:
+    """Add ``out``: the largest ``value`` of the key's rows up to this one in ``order``, without this one if ``before``.
+
+    NULLs are skipped. With a struct that starts with the columns of ``order``
+    this is the latest value so far. As in ``previous_values``, rows are
+    windowed per (keys, segment) and segments are bridged from a table with one
+    row each, so no window holds a busy key's whole history. Rows that tie in
+    ``order`` share a value unless ``before`` is set.
+    """
+    rows = df.withColumn("_segment", segment)
+    within = Window.partitionBy(*keys, "_segment").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, -1) if before else within
+    tops = rows.groupBy(*keys, "_segment").agg(F.max(value).alias("_top")) \
+        .withColumn("_stretch", F.floor(F.col("_segment") / stretch))
+    earlier = lambda c, by, at: F.max(c).over(Window.partitionBy(*by).orderBy(at).rowsBetween(Window.unboundedPreceding, -1))
+    stretches = tops.groupBy(*keys, "_stretch").agg(F.max("_top").alias("_top")) \
+        .select(*keys, "_stretch", earlier("_top", keys, "_stretch").alias("_far"))
+    carried = tops.withColumn("_near", earlier("_top", [*keys, "_stretch"], "_segment")) \
+        .join(stretches, [*keys, "_stretch"]).select(*keys, "_segment", F.greatest("_near", "_far").alias("_carried"))
+    return rows.withColumn("_own", F.max(value).over(so_far)).join(carried, [*keys, "_segment"]) \
+        .withColumn(out, F.greatest("_own", "_carried")).drop("_segment", "_own", "_carried")
+
+
+def with_run_start(df: DataFrame, key: str, start: str, end: str, gap_seconds: int, out: str) -> DataFrame:
+    """Add ``out``: where the row's run began. A run ends before a ``start`` more than ``gap_seconds`` after every earlier ``end``."""
+    hour = F.floor(F.unix_seconds(F.col(start).cast("timestamp")) / 3600)
+    rows = running_max(df, [key], [start], F.col(end), hour, "_until", before=True)
+    joined = F.col(start) - F.col("_until") <= F.make_dt_interval(secs=F.lit(gap_seconds))
+    return running_max(rows, [key], [start], F.when(joined, None).otherwise(F.col(start)), hour, out).drop("_until")
+
+
 def gap_runs(df: DataFrame, key: str, ts: str, gap_seconds: int, sums: list[str] = (),
              lows: list[str] = (), highs: list[str] = ()) -> DataFrame:
     """One row per run of ``key``: rows in ``ts`` order with at most ``gap_seconds`` between neighbours.
 
     Adds started_at and ended_at, and the runs' sums, minima and maxima of the
-    named columns. Rows are first reduced to runs within each hour, and those
-    then meet across hours, so no window holds all rows of a busy key.
+    named columns. Each row learns where its run began, then runs are grouped,
+    combined per task first, so no window holds a busy key's whole history.
     """
-    def merged(rows: DataFrame, within: list[str]) -> DataFrame:
-        w = Window.partitionBy(*within).orderBy("started_at", "ended_at")
-        apart = F.col("started_at") - F.lag("ended_at").over(w) > F.make_dt_interval(secs=F.lit(gap_seconds))
-        numbered = rows.withColumn("_new", F.coalesce(apart, F.lit(False)).cast("int")) \
-            .withColumn("_run", F.sum("_new").over(w))
-        return numbered.groupBy(*within, "_run").agg(
-            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-            *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows],
-            *[F.max(c).alias(c) for c in highs]).drop("_run")
-
-    rows = df.select(key, F.col(ts).alias("started_at"), F.col(ts).alias("ended_at"), *sums, *lows, *highs,
-                     F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / 3600).alias("_hour"))
-    return merged(merged(rows, [key, "_hour"]).drop("_hour"), [key])
+    return with_run_start(df, key, ts, ts, gap_seconds, "started_at").groupBy(key, "started_at").agg(
+        F.max(ts).alias("ended_at"), *[F.sum(c).alias(c) for c in sums],
+        *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs])

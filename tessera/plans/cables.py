@@ -155,11 +155,15 @@ def export_reports(spark: SparkSession, recs: DataFrame, log: DataFrame, out_dir
     return statuses.select("report_id", "entry", "sample_id", "status")
 
 
+def export_folder(spark: SparkSession, root: str) -> str:
+    """Where the reports on the tables under ``root`` are kept from run to run."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tessera/cable_report_export/{source}"
+
+
 def cable_report_export(spark: SparkSession, root: str) -> DataFrame:
     """Validate and export reports into the shared workspace, in one folder per folder of tables."""
-    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    return export_reports(spark, records(spark, root), report_log(spark, root),
-                          f"{shared_root(spark)}/tessera/cable_report_export/{source}")
+    return export_reports(spark, records(spark, root), report_log(spark, root), export_folder(spark, root))
 
 
 def cable_entry_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -358,3 +362,47 @@ judged AS (SELECT *, CASE
   WHEN TRY_CAST(trim(typed_value) AS DOUBLE) <> spec_value THEN 'differs' END AS problem FROM held)
 SELECT * FROM judged WHERE problem IS NOT NULL
 """
+
+
+# Measured columns that must stay above a limit of the catalogue, and those that may not exceed one.
+ABOVE_LIMIT = [
+    ("conductor_od_min", "conductor_od_min"), ("overall_od_min", "overall_od_min"),
+    ("xlpe_tracking_min", "xlpe_tracking_min"), ("conductor_shield_thickness_min", "shield_min"),
+    ("xlpe_min_thickness", "xlpe_min"), ("tracking_cover_min_thickness", "tracking_min"),
+    ("check_with_layers_min", "covering_min"),
+]
+UP_TO_LIMIT = [("conductor_od_max", "conductor_od_max"), ("overall_od_max", "overall_od_max")] + [
+    (f"{layer}_layer_elongation_pct_{sample}", f"{layer}_elong_{kind}")
+    for layer in ("tracking", "xlpe") for sample in "abc" for kind in ("ums", "dnms")]
+
+
+def cable_out_of_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Every measurement that breaks its cable's specification, with the limit it breaks.
+
+    A value at a minimum breaks it, a value at a maximum doesn't. Cells that are
+    no number and limits that aren't set break nothing. Of several specifications
+    for a cable and customer the lowest spec_id holds.
+    """
+    catalogue = specs(spark, root)
+    holding = catalogue.groupBy(_match_key("cable_description"), _match_key("customer")) \
+        .agg(F.min_by(F.struct(*catalogue.columns), "spec_id").alias("spec")).select("spec.*")
+    checks = F.array(*[
+        F.struct(F.lit(measured).alias("measurement"), F.col(measured).alias("cell"), F.lit(limit).alias("limit_name"),
+                 F.col(f"_spec_{limit}").alias("limit_value"), F.lit(rules is ABOVE_LIMIT).alias("is_minimum"))
+        for rules in (ABOVE_LIMIT, UP_TO_LIMIT) for measured, limit in rules])
+    checked = attach_limits(records(spark, root), holding).where("_spec_id is not null") \
+        .select("entry", "sample_id", "manufacturer", F.col("_spec_id").alias("spec_id"), F.inline(checks)) \
+        .withColumn("value", decimal_number("cell"))
+    return checked.where("if(is_minimum, value <= limit_value, value > limit_value)").select(
+        "entry", "sample_id", "manufacturer", "spec_id", "measurement", "value", "limit_name", "limit_value")
+
+
+CABLE_OUT_OF_SPEC_SQL = """
+WITH spec AS (SELECT *, lower(rtrim(cable_description, ' ')) AS d, lower(rtrim(customer, ' ')) AS c FROM cable_specs
+              QUALIFY row_number() OVER (PARTITION BY d, c ORDER BY spec_id) = 1)
+""" + "\nUNION ALL\n".join(f"""
+SELECT entry, sample_id, manufacturer, spec_id, '{measured}' AS measurement, TRY_CAST(trim(t.{measured}) AS DOUBLE) AS value,
+       '{limit}' AS limit_name, s.{limit} AS limit_value
+FROM cable_tests t JOIN spec s ON lower(rtrim(t.cable_description, ' ')) = d AND lower(rtrim(t.customer, ' ')) = c
+WHERE regexp_full_match(trim(t.{measured}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AND value {'<=' if rules is ABOVE_LIMIT else '>'} limit_value
+""" for rules in (ABOVE_LIMIT, UP_TO_LIMIT) for measured, limit in rules)

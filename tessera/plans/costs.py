@@ -126,3 +126,58 @@ SELECT scenario_id, {_BASE_SQL} AS full_replacement,
          AS total_rejuvenation
 FROM cost_scenarios
 """
+
+
+def _yearly_costs() -> Column:
+    """Undiscounted cost of rejuvenation in each year from the first on; NULL if an element of the schedules is NULL."""
+    replaced = F.transform("replacement_share", lambda v: base_cost() * F.col("reject_rate") * v)
+    failed = F.transform("failure_pct", lambda v: base_cost() * F.col("accept_rate") * v / 100)
+    years = F.greatest(F.size(replaced), F.size(failed))
+    total = F.zip_with(replaced, failed, lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
+    known = ~_any_null("replacement_share") & ~_any_null("failure_pct") & base_cost().isNotNull() \
+        & F.col("reject_rate").isNotNull() & F.col("accept_rate").isNotNull()
+    return F.when(known & (years >= 0), total)
+
+
+def _break_even(costs: Column, budget: Column, steps: int = 40) -> Column:
+    """The rate at which ``costs``, discounted by year, come down to ``budget``; both above 0.
+
+    Newton's method on the logarithms, from rate 0: there the cost is a convex
+    curve that rises by 1 to (number of years) per unit, so the steps approach the
+    only root from one side and never leave it.
+    """
+    def step(log_factor: Column, _: Column) -> Column:
+        factor = F.exp(log_factor)
+        # Value and slope together, from the last year to the first.
+        sums = F.aggregate(F.reverse(costs), F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("slope")), lambda s, c: F.struct(
+            ((s["value"] + c) * factor).alias("value"), (s["slope"] * factor + (s["value"] + c) * factor).alias("slope")))
+        return F.aggregate(F.array(sums), log_factor, lambda at, s: F.least(
+            F.lit(0.0), at - F.log(s["value"] / budget) * s["value"] / s["slope"]))
+    return F.expm1(-F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step))
+
+
+def rejuvenation_break_even(spark: SparkSession, root: str) -> DataFrame:
+    """Whether rejuvenating beats replacing all cable, and the lowest discount rate at which it costs no more.
+
+    The rate is 0 if rejuvenating is no dearer even undiscounted, and NULL if no
+    rate reaches that point or an input is negative. A discount rate of -1 or
+    less is no rate.
+    """
+    numbers = ["candidates", "mean_length", "unit_cost", "cost_ratio", "accept_rate", "reject_rate", "outage", "reliability"]
+    negative = F.lit(False)
+    for c in numbers:
+        negative = negative | (F.col(c) < 0)
+    for c in ("replacement_share", "failure_pct"):
+        negative = negative | F.exists(c, lambda v: v < 0)
+    now = F.col("outage") + F.col("reliability") + initial_rejuvenation()
+    costed = scenarios(spark, root).select(
+        "scenario_id", "discount_rate", base_cost().alias("base"), (base_cost() - now).alias("left"),
+        _yearly_costs().alias("costs"), negative.alias("negative"))
+    undiscounted = F.aggregate("costs", F.lit(0.0), lambda s, c: s + c)
+    rate = F.when(F.col("discount_rate") > -1, F.col("discount_rate"))
+    later = F.aggregate(F.transform("costs", lambda c, i: c / F.pow(1 + rate, i + 1)), F.lit(0.0), lambda s, c: s + c)
+    return costed.withColumn("saving", F.col("left") - later).select(
+        "scenario_id", "saving",
+        F.when(F.col("saving") > 0, "rejuvenate").when(F.col("saving").isNotNull(), "replace").alias("cheaper"),
+        F.when(~F.col("negative"), F.when(undiscounted <= F.col("left"), 0.0)
+               .when(F.col("left") > 0, _break_even(F.col("costs"), F.col("left")))).alias("break_even_rate"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import snap_to_grid
 from tessera.operators.telemetry import (
     DIRECTION_STEPS, direction_winners, distinct_readings, grid_baseline, subtract_baseline,
 )
+from tessera.operators.windows import running_max
 from tessera.sources import materialize, read_table, run_folder
 from tessera.sources.schemas import LIGHT_CHANNELS
 
@@ -100,3 +102,33 @@ SELECT *,
   CAST({" + ".join(f"CASE WHEN win_{d} THEN {s[1]} ELSE 0 END" for d, s in DIRECTION_STEPS.items())} AS INTEGER) AS step_az
 FROM w
 """
+
+
+def light_corrected_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Track readings minus the calibration that was in force when they were taken.
+
+    A tracker may sweep its grid again later. Each reading takes the latest
+    earlier sample of its nearest cell, by (ts, seq), and not that of a later
+    sweep; ``calibrated_at`` tells when it was taken. Channels are NULL before the
+    cell's first sample.
+    """
+    r = distinct_readings(readings(spark, root))
+    on_grid = (F.col("alt") % 5 == 0) & F.col("alt").between(0, 90) & (F.col("az") % 10 == 0) & F.col("az").between(0, 120)
+    used = r.where((F.col("phase") == "track") | ((F.col("phase") == "sweep") & on_grid)) \
+        .withColumns({"alt_idx": snap_to_grid("alt", 5), "az_idx": snap_to_grid("az", 10)})
+    sample = F.when(F.col("phase") == "sweep", F.struct("ts", "seq", *CHANNELS))
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    found = running_max(used, ["device_id", "alt_idx", "az_idx"], ["ts", "seq"], sample, hour, "base")
+    return found.where(F.col("phase") == "track").select(
+        "device_id", "seq", "ts", "alt", "az", F.col("base.ts").alias("calibrated_at"),
+        *[(F.col(c) - F.col(f"base.{c}")).alias(c) for c in CHANNELS])
+
+
+LIGHT_CORRECTED_IN_FORCE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM light_readings),
+track AS (SELECT *, floor(alt / 5.0 + 0.5) * 5 AS cell_alt, floor(az / 10.0 + 0.5) * 10 AS cell_az FROM r WHERE phase = 'track')
+SELECT t.device_id, t.seq, t.ts, t.alt, t.az, s.ts AS calibrated_at, """ + ", ".join(f"t.{c} - s.{c} AS {c}" for c in CHANNELS) + """
+FROM track t LEFT JOIN r s ON s.phase = 'sweep' AND s.device_id = t.device_id AND s.alt = t.cell_alt AND s.az = t.cell_az
+  AND s.alt BETWEEN 0 AND 90 AND s.az BETWEEN 0 AND 120 AND (s.ts, s.seq) < (t.ts, t.seq)
+QUALIFY row_number() OVER (PARTITION BY t.device_id, t.seq ORDER BY s.ts DESC NULLS LAST, s.seq DESC) = 1
+"""

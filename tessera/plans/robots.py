@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import clamp
+from tessera.operators.ordinals import ordinal_within
+from tessera.operators.outlines import path_outline
 from tessera.operators.telemetry import (
     approx_distance, bearing, distinct_readings, heading_error, with_previous,
 )
-from tessera.operators.windows import gap_runs
+from tessera.operators.windows import gap_runs, with_run_start
 from tessera.sources import read_table
 
 ON_TARGET_DEGREES = 3
@@ -139,3 +141,16 @@ SELECT device_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_read
          - last(battery ORDER BY ts, seq) FILTER (battery <> 0) AS battery_used
 FROM runs GROUP BY device_id, run
 """
+
+
+def robot_path_outlines(spark: SparkSession, root: str, tolerance: float = 20.0, gap_seconds: int = 60) -> DataFrame:
+    """The few positions that show each robot run's path, for maps and for keeping runs at small cost.
+
+    Every position left out lies within ``tolerance`` of the straight line between the
+    kept ones around it. A pause of more than ``gap_seconds`` ends a run.
+    """
+    p = distinct_readings(poses(spark, root)).select("device_id", "seq", "ts", "x", "y")
+    runs = with_run_start(p, "device_id", "ts", "ts", gap_seconds, "started_at")
+    kept = path_outline(runs, ["device_id", "started_at"], ["ts", "seq"], tolerance)
+    return ordinal_within(kept, ["device_id", "started_at"], ["ts", "seq"], "point").select(
+        "device_id", "seq", "started_at", F.col("point").cast("int").alias("point"), "x", "y")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,3 +86,58 @@ FROM {table} a ANTI JOIN {other} o USING (location, report_date)"""
 
 REPORT_PANEL_RECONCILIATION_SQL = (_unmatched_sql("cases", "case_reports", "vaccination_reports") + "\nUNION ALL"
                                    + _unmatched_sql("vaccinations", "vaccination_reports", "case_reports"))
+
+
+# How strongly a case infects others this many days later; the curve is scaled to sum to 1.
+INFECTIOUS_DAYS = 14
+INFECTIOUS_SCALE = 2.5
+
+
+def _pressure_weights(days: int) -> list[float]:
+    """Weight of the cases 0, 1, ... days back in the infection pressure summed over the last ``days`` days."""
+    curve = [s * math.exp(-s / INFECTIOUS_SCALE) for s in range(1, INFECTIOUS_DAYS + 1)]
+    return [sum(curve[age - k - 1] for k in range(days) if 1 <= age - k <= INFECTIOUS_DAYS) / sum(curve)
+            for age in range(days + INFECTIOUS_DAYS)]
+
+
+def reproduction_numbers(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """How many people one case infects, per location and day: above 1 an outbreak grows, below 1 it fades.
+
+    Cases of the last ``days`` days are divided by the infection pressure of the
+    same days, which earlier cases exert as long as they are infectious. Days
+    without a report or number have no cases. There is no estimate until the whole
+    infectious period lies within the reports, nor from a negative or no pressure.
+    """
+    weights = _pressure_weights(days)
+    reports = cases(spark, root).where("continent is not null") \
+        .select("location", "report_date", "new_cases").dropDuplicates(["location", "report_date"]) \
+        .withColumn("day", F.unix_date("report_date"))
+    history = Window.partitionBy("location").orderBy("day")
+    recent = F.collect_list(F.struct("day", F.coalesce("new_cases", F.lit(0.0)).alias("cases"))) \
+        .over(history.rangeBetween(1 - len(weights), 0))
+    age = lambda r: F.col("day") - r["day"]
+    total = lambda part: F.aggregate(F.transform("recent", part), F.lit(0.0), lambda s, v: s + v)
+    summed = reports.withColumn("recent", recent).select(
+        "location", "report_date",
+        total(lambda r: F.when(age(r) < days, r["cases"]).otherwise(0.0)).alias("cases_7d"),
+        total(lambda r: r["cases"] * F.get(F.array(*[F.lit(w) for w in weights]), age(r))).alias("pressure"),
+        (F.col("day") - F.min("day").over(history) >= len(weights) - 1).alias("covered"))
+    known = F.col("covered") & (F.col("cases_7d") >= 0) & (F.col("pressure") > 0)
+    return summed.select("location", "report_date", "cases_7d",
+                         F.when(known, F.col("cases_7d") / F.col("pressure")).alias("reproduction"))
+
+
+REPRODUCTION_NUMBERS_SQL = """
+WITH r AS (SELECT DISTINCT ON (location, report_date) location, report_date, COALESCE(new_cases, 0) AS cases
+           FROM case_reports WHERE continent IS NOT NULL),
+w AS (SELECT s, s * exp(-s / 2.5) / sum(s * exp(-s / 2.5)) OVER () AS w FROM range(1, 15) t(s)),
+p AS (SELECT location, report_date + CAST(s AS INTEGER) AS d, sum(w * cases) AS pressure FROM r, w GROUP BY ALL),
+c AS (SELECT a.location, a.report_date, sum(b.cases) AS cases_7d FROM r a JOIN r b
+        ON a.location = b.location AND b.report_date BETWEEN a.report_date - 6 AND a.report_date GROUP BY ALL),
+q AS (SELECT a.location, a.report_date, sum(p.pressure) AS pressure FROM r a JOIN p
+        ON a.location = p.location AND p.d BETWEEN a.report_date - 6 AND a.report_date GROUP BY ALL)
+SELECT location, report_date, cases_7d,
+       CASE WHEN cases_7d >= 0 AND pressure > 0 AND report_date - min(report_date) OVER (PARTITION BY location) >= 20
+            THEN cases_7d / pressure END AS reproduction
+FROM c LEFT JOIN q USING (location, report_date)
+"""

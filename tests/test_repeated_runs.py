@@ -9,7 +9,6 @@ from tessera.operators.stats import spearman
 from tessera.plans import cables, epidemic, films
 from tessera.sources import read_csv
 from tessera.sources.schemas import TABLES
-from tessera.sources.workspace import shared_root
 
 
 def test_coverage_by_hand_and_view_sees_new_files(spark, scratch):
@@ -36,9 +35,7 @@ def test_coverage_by_hand_and_view_sees_new_files(spark, scratch):
 
 def test_reports_are_exported_once(spark, root):
     first = sorted(map(str, cables.cable_report_export(spark, root).collect()))
-    log, = {f.rsplit("/", 1)[0] for f in spark.read.parquet(
-        f"{shared_root(spark)}/tessera/cable_report_export/*/report_log").inputFiles()}
-    reports = log.removesuffix("report_log") + "reports"
+    reports = f"{cables.export_folder(spark, root)}/reports"
     files = sorted(spark.read.parquet(reports).inputFiles())
     assert files
     assert sorted(map(str, cables.cable_report_export(spark, root).collect())) == first
