@@ -68,20 +68,20 @@ def _probes(gram: np.ndarray, slots: int) -> list[np.ndarray]:
     return [(mixed >> np.uint64(21 * k)).astype(np.int64) & (slots - 1) for k in range(PROBES)]
 
 
-def fit(labelled: DataFrame, texts_per_language: int = 2000, grams_per_language: int = 8000) -> Filters:
-    """Filters of the most frequent n-grams of every language in ``labelled`` (text, lang).
+def fit(labelled: DataFrame, texts_per_language: int = 2000, min_share: float = 2e-5) -> Filters:
+    """Filters of the n-grams that are usual in every language of ``labelled`` (text, lang).
 
-    The fit reads about ``texts_per_language`` texts of each language, drawn at
-    random with a fixed seed; that bounds its cost. Rows without text or lang
+    An n-gram is usual if it makes up ``min_share`` or more of those of its
+    language, so a language has at most one over ``min_share`` of them. The fit reads
+    about ``texts_per_language`` texts of each language, drawn at random with a fixed
+    seed; that bounds its cost. Rows without text or lang
     are ignored; without any usable row there are no languages.
     """
     usable = labelled.select("text", "lang").filter("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(counts)
-    slots = 1 << max(10, int(4 * PROBES * grams_per_language).bit_length())
-    filters = np.zeros(((len(languages) + 63) // 64, slots), np.uint64)
     if not languages:
-        return Filters(languages, filters)
+        return Filters(languages, np.zeros((0, 1), np.uint64))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, texts_per_language / n)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +94,14 @@ def fit(labelled: DataFrame, texts_per_language: int = 2000, grams_per_language:
                         [pa.array([lang.as_py()] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(n)],
                         ["lang", "gram", "n"])
 
-    frequent = (usable.filter(F.rand(7) < share[F.col("lang")])
-                .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-                .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
-                .filter(F.col("place") <= grams_per_language)
-                .groupBy("lang").agg(F.collect_list("gram").alias("grams")))
-    for row in frequent.collect():
+    counted = (usable.filter(F.rand(7) < share[F.col("lang")])
+               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    whole = F.sum("n").over(Window.partitionBy("lang"))
+    usual = (counted.withColumn("least", min_share * whole).filter("n >= least")
+             .groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect())
+    slots = 1 << max(10, int(4 * PROBES * max((len(r.grams) for r in usual), default=0)).bit_length())
+    filters = np.zeros(((len(languages) + 63) // 64, slots), np.uint64)
+    for row in usual:
         word, bit = divmod(languages.index(row["lang"]), 64)
         for places in _probes(np.array(row["grams"], np.uint32), slots):
             filters[word, places] |= np.uint64(1 << bit)
@@ -160,7 +162,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def in_known_language(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``documents`` whose text is in one of the languages that its labels name."""
+    """The rows of ``documents`` whose text is in one of the languages that its labels name; none if no row has a label."""
     found = detect(documents.sparkSession, F.col("text"), fit(documents))
     return documents.filter((found["lang"] != UNKNOWN) & (found["score"] >= min_score))
 

@@ -346,5 +346,5 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     documents = corpus_table(spark, root, "documents")
     found = documents.select("doc_id", find_personal_data(spark, F.col("text"), fit(documents)).alias("found"))
     written = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    number = [F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *number, F.sha2(written("found.base"), 256).alias("base_sha256"), written("found.spans").alias("spans"))
+    number = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[number(kind) for kind in KINDS], F.sha2(written("found.base"), 256).alias("base_sha256"), written("found.spans").alias("spans"))

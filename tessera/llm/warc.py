@@ -77,20 +77,25 @@ def parse(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
 
     A blank line inside a content splits it; its length in the header tells what belongs together.
     """
-    held = b""
+    fields, length, held, size = None, 0, [], 0
     for piece in pieces:
-        held += piece + END
-        while True:
-            head, found, rest = held.partition(END)
-            if not found:
-                break
-            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-            length = int(fields["Content-Length"])
-            if len(rest) < length + len(END):
-                break
-            yield fields, rest[:length]
-            held = rest[length + len(END):]
-    if held:
+        if fields is not None:
+            if held:
+                held.append(END)
+            held.append(piece)
+            size += len(piece) + len(END) * (len(held) > 1)
+            # The blank line that ends a record may be the one that ended this piece, or lie within what is held.
+            if size != length and size < length + len(END):
+                continue
+            content = b"".join(held)
+            yield fields, content[:length]
+            piece = content[length + len(END):]
+            fields = None
+            if not piece:
+                continue
+        fields = dict(line.split(": ", 1) for line in piece.decode().split("\r\n")[1:])
+        length, held, size = int(fields["Content-Length"]), [], 0
+    if fields is not None:
         raise ValueError("an archive ends within a record")
 
 

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 import time
@@ -106,6 +107,17 @@ def test_numbers_side_by_side_are_told_apart(spark):
     assert len(found) == len(rows) and all(not r.f.spans for r in found if r.doc_id in (None, -1))
 
 
+def test_report_of_the_stored_documents(spark, root):
+    found = {r.doc_id: r for r in personal.document_personal_data(spark, root).collect()}
+    documents = spark.read.parquet(f"{root}/documents.parquet").collect()
+    assert len(found) == len(documents)
+    for d in documents:
+        spans, r = plain(d.text or ""), found[d.doc_id]
+        written = [f"{personal.KINDS[k]}:{a}:{b}" for a, k, b in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for _, k, _ in spans) for kind in range(4)]
+        assert r.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest() and set(written) <= set(r.spans.split(",")) | {""}
+
+
 def test_no_model_without_finds_and_long_texts(spark):
     assert personal.fit(spark.createDataFrame([], "text string")) is None
     assert personal.fit(spark.createDataFrame([("no data 12",), (None,)], "text string")) is None

@@ -1,4 +1,5 @@
 import hashlib
+import time
 from collections import Counter
 
 import pytest
@@ -36,6 +37,20 @@ def test_empty_table(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize("html", ["", "abc", "abc\r\n", "\r\n", "\r\n\r\n", "\r\n\r\n\r\n", "a\r\n\r", "a\n\r\n", "\n"])
+def test_archive_of_one_page(spark, scratch, html):
+    warc.write_archives(spark.createDataFrame([(1, "u", html, "")], SCHEMA), f"{scratch}/one")
+    assert [bytes(r.data).decode() for r in warc.read_archives(spark, f"{scratch}/one").collect()] == [html]
+
+
+def test_blank_lines_take_no_more_time_than_text():
+    data = b"\r\n\r\n" * 500_000
+    pieces = [b"WARC/1.1\r\nContent-Length: %d" % len(data), *(data + warc.END).split(warc.END)[:-1]] * 2
+    start = time.time()
+    assert [c for _, c in warc.parse(iter(pieces))] == [data, data]
+    assert time.time() - start < 10
+
+
 def test_cut_archive_is_an_error():
     with pytest.raises(ValueError):
         list(warc.parse(iter([b"WARC/1.1\r\nContent-Length: 50", b"short"])))
