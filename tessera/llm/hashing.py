@@ -17,7 +17,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SPACES = b" \t\n\v\f\r"
 
 
@@ -39,7 +39,11 @@ class Words(NamedTuple):
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a text or binary column into blocks of whole rows of about ``limit`` bytes; NULL is empty."""
+    """Cut a text or binary column into blocks of whole rows of about ``limit`` bytes; NULL is empty.
+
+    Memory of earlier batches is handed back first, as later stages reuse the workers.
+    """
+    pa.default_memory_pool().release_unused()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return

@@ -60,6 +60,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY
         encoder = load_tokenizer(tokenizer)
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")

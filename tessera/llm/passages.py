@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import Block, byte_values
-from tessera.llm.repeats import KEY, Units, covered, doc_id, keyed, repeated_spans
+from tessera.llm.repeats import Units, covered, doc_id, keyed, repeated_spans, with_spans
 from tessera.llm.storage import corpus_table
 from tessera.llm.suffixarray import suffix_array
 
@@ -140,7 +140,7 @@ def _removed(rows: DataFrame, window: int) -> DataFrame:
 
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
     removed = F.arrow_udf(remove, RESULT)("text", "spans")
-    return rows.join(spans, KEY, "left").withColumn("r", removed).drop("text", "spans")
+    return with_spans(rows, spans).withColumn("r", removed).drop("text", "spans")
 
 
 def remove_passages(documents: DataFrame, window: int = 50) -> DataFrame:

@@ -22,11 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.groups import whole_groups
 from tessera.llm.hashing import Block, blocks, gram_hashes, mix, prefix_sums, span_hashes, window_minima, window_places
 
-KEY = ["place", "digest"]
+PLACE = ["place", "digest"]
 LAST = (1 << 63) - 1
 CONTEXTS = "place long, digest long, seed long, starts array<long>, anchor int, windows int, content binary"
+CONTEXT_COLUMNS = [field.split()[0] for field in CONTEXTS.split(", ")]
+# Contexts that recur within so many bytes of text travel once.
+CONTEXT_BYTES = 1 << 20
 
 
 class Units(NamedTuple):
@@ -39,15 +43,18 @@ class Units(NamedTuple):
 
 
 def keyed(documents: DataFrame, carry: bool = False) -> DataFrame:
-    """Rows (place, digest, text); ``place`` orders the documents, those without doc_id last.
+    """Rows (key, place, digest, twin, text); ``place`` orders the documents, those without doc_id last.
 
+    ``key`` brings together what belongs to a row. Rows that share it have different
+    digests; two different texts share neither ``digest`` and ``twin``, 128 bits in all.
     With ``carry`` the struct ``rest`` follows, with the other columns and whether
     the text is missing. Every step takes whole rows, so that Spark shuffles the
     texts once for all of them.
     """
     rest = F.struct(F.col("text").isNull().alias("no text"), *[c for c in documents.columns if c != "text"]).alias("rest")
-    return documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("digest"), "text",
-                            *[rest] * carry)
+    digest = F.xxhash64("text")
+    return documents.select(F.coalesce("doc_id", digest).alias("key"), F.coalesce("doc_id", F.lit(LAST)).alias("place"),
+                            digest.alias("digest"), F.xxhash64(F.lit(1), "text").alias("twin"), "text", *[rest] * carry)
 
 
 def doc_id() -> Column:
@@ -55,9 +62,14 @@ def doc_id() -> Column:
     return F.nullif(F.col("place"), F.lit(LAST)).alias("doc_id")
 
 
+def _key() -> Column:
+    """The key again, from place and digest."""
+    return F.when(F.col("place") == LAST, F.col("digest")).otherwise(F.col("place")).alias("key")
+
+
 def _first_copies(rows: DataFrame) -> DataFrame:
-    """Where each different text occurs first: (digest, place)."""
-    return rows.groupBy("digest").agg(F.min("place").alias("place"))
+    """Where each different text occurs first: (digest, twin, place)."""
+    return rows.groupBy("digest", "twin").agg(F.min("place").alias("place"))
 
 
 def _inside(bounds: np.ndarray, count: int, window: int) -> np.ndarray:
@@ -66,27 +78,25 @@ def _inside(bounds: np.ndarray, count: int, window: int) -> np.ndarray:
 
 
 def shared_seeds(rows: DataFrame, units: Units) -> DataFrame:
-    """The seeds of each document that occur in other documents, too: (place, digest, seeds)."""
+    """The seeds of each document that occur in other documents, too: (key, seeds)."""
     width = units.window - units.seed + 1
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, digest = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for block in blocks(batch.column(2)):
+            key = batch["key"].to_numpy()
+            for block in blocks(batch["text"], CONTEXT_BYTES):
                 values, bounds = units.cut(block)
                 low = window_minima(gram_hashes(values, units.seed), width)
                 inside = _inside(bounds, len(low), units.window)
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(low)][inside]
                 low = low[inside]
                 new = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | (row[1:] != row[:-1])))[:len(low)])
-                row = block.first + row[new]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(place[row]), pa.array(digest[row]), pa.array(low[new].view(np.int64))], [*KEY, "seed"])
+                yield pa.RecordBatch.from_arrays([pa.array(key[block.first + row[new]]), pa.array(low[new].view(np.int64))], ["key", "seed"])
 
-    found = rows.mapInArrow(seeds, "place long, digest long, seed long")
+    found = rows.mapInArrow(seeds, "key long, seed long")
     everywhere = Window.partitionBy("seed")
-    return (found.withColumn("low", F.min("place").over(everywhere)).withColumn("high", F.max("place").over(everywhere))
-            .filter("low < high").groupBy(*KEY).agg(F.collect_list("seed").alias("seeds")))
+    return (found.withColumn("low", F.min("key").over(everywhere)).withColumn("high", F.max("key").over(everywhere))
+            .filter("low < high").groupBy("key").agg(F.collect_list("seed").alias("seeds")))
 
 
 def contexts(rows: DataFrame, units: Units) -> DataFrame:
@@ -99,11 +109,11 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, digest, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column("seeds")
+            place, digest, shared = batch["place"].to_numpy(), batch["digest"].to_numpy(), batch["seeds"]
             sizes = np.diff(shared.offsets.to_numpy())
             known = shared.flatten().to_numpy().view(np.uint64) ^ mix(np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64))
             known.sort()
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch["text"], CONTEXT_BYTES):
                 values, bounds = units.cut(block)
                 grams = gram_hashes(values, units.seed)
                 at = window_places(grams, width)
@@ -139,14 +149,14 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(place[source]), pa.array(digest[source]), pa.array(spread.view(np.int64)), starts,
                     pa.array(anchor[one].astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(content, pa.binary())],
-                    [*KEY, "seed", "starts", "anchor", "windows", "content"])
+                    [*PLACE, "seed", "starts", "anchor", "windows", "content"])
 
-    return rows.join(shared_seeds(rows, units), KEY).mapInArrow(cut, CONTEXTS)
+    return rows.join(shared_seeds(rows, units), "key").mapInArrow(cut, CONTEXTS)
 
 
 def repeated_spans(rows: DataFrame, units: Units,
                    earliest: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]], np.ndarray]) -> DataFrame:
-    """Spans of each document covered by earlier windows: (place, digest, spans of start and end).
+    """Spans of each document covered by earlier windows: (key, spans of digest, start and end).
 
     Only the first of equal texts is compared; the others are covered as a whole.
 
@@ -154,9 +164,10 @@ def repeated_spans(rows: DataFrame, units: Units,
     content) and gives for every window the smallest place that has it.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := [b for b in batches if b.num_rows]):
-            return
-        table = pa.Table.from_batches(batches)
+        for table in whole_groups(batches, 1):
+            yield from compare_seeds(table)
+
+    def compare_seeds(table: pa.Table) -> Iterator[pa.RecordBatch]:
         known = table.filter(pc.is_null(table["content"]))
         yield from spans(known, np.arange(len(known)), np.zeros(len(known), np.int64), known["windows"].to_numpy() - 1)
         table = table.filter(pc.is_valid(table["content"]))
@@ -185,14 +196,21 @@ def repeated_spans(rows: DataFrame, units: Units,
         if len(row):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(table["place"].to_numpy()[row]), pa.array(table["digest"].to_numpy()[row]),
-                 pa.array(start + low[which]), pa.array(start + high[which] + units.window)], [*KEY, "start", "end"])
+                 pa.array(start + low[which]), pa.array(start + high[which] + units.window)], [*PLACE, "start", "end"])
 
     first = _first_copies(rows)
-    found = (contexts(rows.join(first, KEY, "left_semi"), units).repartition("seed")
+    lead = first.select(_key().alias("lead"), F.col("digest").alias("lead_digest"))
+    leads = rows.join(lead, (F.col("key") == F.col("lead")) & F.coalesce(F.col("digest") == F.col("lead_digest"), F.lit(False)), "left_semi")
+    found = (contexts(leads, units).select("seed", *[c for c in CONTEXT_COLUMNS if c != "seed"]).repartition("seed").sortWithinPartitions("seed")
              .mapInArrow(compare, "place long, digest long, start long, end long"))
-    copies = (rows.select(*KEY).join(first.withColumnRenamed("place", "first"), "digest").filter("place > first")
-              .select(*KEY, F.lit(0).cast("long").alias("start"), F.lit(LAST).alias("end")))
-    return found.unionByName(copies).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    copies = (rows.select(*PLACE, "twin").join(first.withColumnRenamed("place", "first"), ["digest", "twin"]).filter("place > first")
+              .select(*PLACE, F.lit(0).cast("long").alias("start"), F.lit(LAST).alias("end")))
+    return found.unionByName(copies).groupBy(_key()).agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans"))
+
+
+def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``rows`` with the spans of their own text; rows may share a key."""
+    return rows.join(spans, "key", "left").withColumn("spans", F.filter("spans", lambda s: s["digest"] == F.col("digest")))
 
 
 def covered(spans: list[dict] | None, size: int, window: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import Block, gram_hashes, split_words
-from tessera.llm.repeats import KEY, Units, covered, doc_id, keyed, repeated_spans
+from tessera.llm.repeats import Units, covered, doc_id, keyed, repeated_spans, with_spans
 from tessera.llm.storage import corpus_table
 
 SEED_WORDS = 8
@@ -68,7 +68,7 @@ def remove_substrings(documents: DataFrame, window: int = 50) -> DataFrame:
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
     spans = repeated_spans(rows, word_units(window), earliest_windows)
     removing = F.arrow_udf(remove, "n_words long, n_removed long, kept string")("text", "spans")
-    return rows.join(spans, KEY, "left").select("place", removing.alias("r")).select(doc_id(), "r.*")
+    return with_spans(rows, spans).select("place", removing.alias("r")).select(doc_id(), "r.*")
 
 
 def document_substrings(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import passages, repeats, substrings
 
@@ -71,6 +72,13 @@ def test_common_passage_travels_once(spark):
     assert {r.doc_id for r in passages.remove_passages(rows).collect() if r.spans} == set(range(1, 50))
 
 
+def test_texts_with_equal_hashes_stay_apart(spark):
+    """Two texts whose 64-bit digests collide, which is forced here, are no copies of each other."""
+    rows = repeats.keyed(spark.createDataFrame([(1, "one text", ""), (2, "another", ""), (3, "one text", "")], SCHEMA)).withColumn("digest", F.lit(7).cast("long"))
+    spans = repeats.repeated_spans(rows, substrings.word_units(12), substrings.earliest_windows)
+    assert {r.key for r in spans.collect()} == {3}
+
+
 def test_edges(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert passages.remove_passages(empty).count() == substrings.remove_substrings(empty).count() == 0
