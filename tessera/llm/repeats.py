@@ -43,10 +43,9 @@ class Units(NamedTuple):
 
 
 def keyed(documents: DataFrame, carry: bool = False) -> DataFrame:
-    """Rows (key, place, digest, twin, text); ``place`` orders the documents, those without doc_id last.
+    """Rows (key, place, digest, text); ``place`` orders the documents, those without doc_id last.
 
-    ``key`` brings together what belongs to a row. Rows that share it have different
-    digests; two different texts share neither ``digest`` and ``twin``, 128 bits in all.
+    ``key`` brings together what belongs to a row; of rows that share it, the digest tells which is meant.
     With ``carry`` the struct ``rest`` follows, with the other columns and whether
     the text is missing. Every step takes whole rows, so that Spark shuffles the
     texts once for all of them.
@@ -54,7 +53,7 @@ def keyed(documents: DataFrame, carry: bool = False) -> DataFrame:
     rest = F.struct(F.col("text").isNull().alias("no text"), *[c for c in documents.columns if c != "text"]).alias("rest")
     digest = F.xxhash64("text")
     return documents.select(F.coalesce("doc_id", digest).alias("key"), F.coalesce("doc_id", F.lit(LAST)).alias("place"),
-                            digest.alias("digest"), F.xxhash64(F.lit(1), "text").alias("twin"), "text", *[rest] * carry)
+                            digest.alias("digest"), "text", *[rest] * carry)
 
 
 def doc_id() -> Column:
@@ -67,9 +66,9 @@ def _key() -> Column:
     return F.when(F.col("place") == LAST, F.col("digest")).otherwise(F.col("place")).alias("key")
 
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    """Where each different text occurs first: (digest, twin, place)."""
-    return rows.groupBy("digest", "twin").agg(F.min("place").alias("place"))
+def _texts(rows: DataFrame) -> DataFrame:
+    """Where texts occur: (place, digest, twin). Different texts differ in digest or twin, 128 bits in all."""
+    return rows.select(*PLACE, F.xxhash64(F.lit(1), "text").alias("twin"))
 
 
 def _inside(bounds: np.ndarray, count: int, window: int) -> np.ndarray:
@@ -198,12 +197,12 @@ def repeated_spans(rows: DataFrame, units: Units,
                 [pa.array(table["place"].to_numpy()[row]), pa.array(table["digest"].to_numpy()[row]),
                  pa.array(start + low[which]), pa.array(start + high[which] + units.window)], [*PLACE, "start", "end"])
 
-    first = _first_copies(rows)
+    first = _texts(rows).groupBy("digest", "twin").agg(F.min("place").alias("place"))
     lead = first.select(_key().alias("lead"), F.col("digest").alias("lead_digest"))
     leads = rows.join(lead, (F.col("key") == F.col("lead")) & F.coalesce(F.col("digest") == F.col("lead_digest"), F.lit(False)), "left_semi")
     found = (contexts(leads, units).select("seed", *[c for c in CONTEXT_COLUMNS if c != "seed"]).repartition("seed").sortWithinPartitions("seed")
              .mapInArrow(compare, "place long, digest long, start long, end long"))
-    copies = (rows.select(*PLACE, "twin").join(first.withColumnRenamed("place", "first"), ["digest", "twin"]).filter("place > first")
+    copies = (_texts(rows).join(first.withColumnRenamed("place", "first"), ["digest", "twin"]).filter("place > first")
               .select(*PLACE, F.lit(0).cast("long").alias("start"), F.lit(LAST).alias("end")))
     return found.unionByName(copies).groupBy(_key()).agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans"))
 
