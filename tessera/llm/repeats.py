@@ -198,8 +198,8 @@ def repeated_spans(rows: DataFrame, units: Units,
                  pa.array(start + low[which]), pa.array(start + high[which] + units.window)], [*PLACE, "start", "end"])
 
     first = _texts(rows).groupBy("digest", "twin").agg(F.min("place").alias("place"))
-    lead = first.select(_key().alias("lead"), F.col("digest").alias("lead_digest"))
-    leads = rows.join(lead, (F.col("key") == F.col("lead")) & F.coalesce(F.col("digest") == F.col("lead_digest"), F.lit(False)), "left_semi")
+    # A later copy may come along where rows share a doc_id, which changes nothing.
+    leads = rows.join(first.select(_key()), "key", "left_semi")
     found = (contexts(leads, units).select("seed", *[c for c in CONTEXT_COLUMNS if c != "seed"]).repartition("seed").sortWithinPartitions("seed")
              .mapInArrow(compare, "place long, digest long, start long, end long"))
     copies = (_texts(rows).join(first.withColumnRenamed("place", "first"), ["digest", "twin"]).filter("place > first")
