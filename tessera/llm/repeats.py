@@ -31,6 +31,8 @@ CONTEXTS = "place long, digest long, seed long, starts array<long>, anchor int,
 CONTEXT_COLUMNS = [field.split()[0] for field in CONTEXTS.split(", ")]
 # Contexts that recur within so many bytes of text travel once.
 CONTEXT_BYTES = 1 << 20
+# Shared seeds are found by their upper 48 bits, which travel lighter; a chance match only means a needless comparison.
+SEED_SHIFT = np.uint64(16)
 
 
 class Units(NamedTuple):
@@ -85,7 +87,7 @@ def shared_seeds(rows: DataFrame, units: Units) -> DataFrame:
             key = batch["key"].to_numpy()
             for block in blocks(batch["text"], CONTEXT_BYTES):
                 values, bounds = units.cut(block)
-                low = window_minima(gram_hashes(values, units.seed), width)
+                low = window_minima(gram_hashes(values, units.seed) >> SEED_SHIFT, width)
                 inside = _inside(bounds, len(low), units.window)
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(low)][inside]
                 low = low[inside]
@@ -124,7 +126,7 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
                 count = np.diff(np.append(np.flatnonzero(new), len(inside)))
                 row = np.searchsorted(bounds, first, "right") - 1
                 seed = grams[at[first]]
-                sought = seed ^ mix((block.first + row).astype(np.uint64))
+                sought = seed >> SEED_SHIFT ^ mix((block.first + row).astype(np.uint64))
                 kept = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
                 first, count, row, seed = first[kept], count[kept], row[kept], seed[kept]
                 if not len(first):

@@ -112,12 +112,27 @@ def _spaced(block) -> tuple[np.ndarray, np.ndarray]:
     return data, block.offsets + np.arange(count + 1)
 
 
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``counted`` with the largest ``n``, at most ``limit``; rows whose ``n`` is about the same come together.
+
+    The driver sees the number of rows for each size of ``n``, 64 sizes per power of two.
+    """
+    sized = counted.groupBy(F.floor(64 * F.log2(F.col("n") + 1)).alias("size")).agg(F.count("*").alias("rows"), F.min("n").alias("n"))
+    least, rows = None, 0
+    for r in sorted(sized.collect(), key=lambda r: -r["size"]):
+        rows += r["rows"]
+        if rows > limit:
+            break
+        least = r["n"]
+    return counted.filter(F.col("n") >= least) if least is not None else counted.filter("false")
+
+
 def spell_scores(words: DataFrame, grams: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> Column:
     """Log10 probability of each word's spelling, from the ``max_grams`` most frequent n-grams.
 
     That bound keeps the model small enough to broadcast, whatever the corpus.
     """
-    table = grams.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
+    table = most_frequent(stored(grams, "spelling"), max_grams).toArrow()
     built = trie.build(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
     shared = words.sparkSession.sparkContext.broadcast(built)
 
@@ -154,15 +169,18 @@ def score_documents(documents: DataFrame, training: Column, order: int = ORDER,
     new = (seen[2] + 1) / (seen[0] + 2)
     stop = (ends + 1) / (tokens + 2)
     chance = (1 - new) * F.col("n") / max(1, seen[0]) + new * F.pow(F.lit(10.0), spelling)
-    scored = stored(words.select("hash", "n", "share", "follower", F.log10((1 - stop) * chance).alias("score")), "word-scores")
+    scored = stored(words.select("hash", "n", "share", "follower", (F.length("word") >= LONG_BYTES).alias("long"),
+                                 F.log10((1 - stop) * chance).alias("score")), "word-scores")
 
     after = scored.select(F.col("hash").alias("follower"), F.col("score").alias("alone"))
     trust = TRUST * F.col("share")
+    # A prediction moves chance from all long words to one of them, so it only hands out what they have together.
+    long = scored.filter("long and n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "score")), F.lit(0.0))).first()[0]
     priced = stored(scored.join(after, "follower", "left").select(
         "hash", "n", F.log10((F.col("n") + 0.1) / (tokens + 0.1 * (kinds + 1))).alias("base"), "score", "follower",
-        F.coalesce(F.log10(trust + (1 - trust) * F.pow(F.lit(10.0), "alone")) - F.col("alone"), F.lit(0.0)).alias("met"),
+        F.coalesce(F.log10(trust * long / F.pow(F.lit(10.0), "alone") + 1 - trust), F.lit(0.0)).alias("met"),
         F.log10(1 - trust).alias("missed")), "word-prices")
-    frequent = priced.orderBy(F.desc("n"), "hash").limit(frequent_words).toArrow().sort_by("hash")
+    frequent = most_frequent(priced, frequent_words).toArrow().sort_by("hash")
     shared = documents.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in frequent.column_names])
 
     def price(texts: pa.Array) -> pa.Array:

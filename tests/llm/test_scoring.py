@@ -90,6 +90,29 @@ def test_held_out_texts_score_above_word_frequencies(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_chances_of_the_next_word_add_up_to_one_at_most(spark):
+    rng = random.Random(5)
+    speak = invented_language(rng)
+    sentences = [speak(12) for _ in range(30)]
+    learned = [(" ".join(rng.sample(sentences, 4)), True) for _ in range(60)]
+    words = sorted({w for text, _ in learned for w in text.split()})
+    contexts = [w for w in words if len(w) >= scoring.LONG_BYTES][:6] + [w for w in words if len(w) < scoring.LONG_BYTES][:2]
+    tried = [(f"{c} {w}".strip(), False) for c in contexts for w in ["", *words]]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(learned + tried)], "doc_id long, text string, training boolean")
+    found = {r.doc_id: r.score for r in scoring.score_documents(docs, F.col("training")).collect()}
+    scores = np.array([found[len(learned) + i] for i in range(len(tried))]).reshape(len(contexts), -1)
+    total = (10.0 ** (scores[:, 1:] - scores[:, :1])).sum(axis=1)
+    assert (total <= 1).all() and (total > 0.5).all()
+
+
+def test_most_frequent_rows(spark):
+    rows = spark.range(5000).selectExpr("id % 1000 + 1 as n")
+    for limit in (0, 4, 50, 5000, 9999):
+        found = [r.n for r in scoring.most_frequent(rows, limit).collect()]
+        assert len(found) <= limit and len(found) >= 0.9 * min(limit, 5000) - 60
+        assert not found or sorted(found) == sorted(n for n in [*range(1, 1001)] * 5 if n >= min(found))
+
+
 def test_followers_are_counted_over_all_texts(spark):
     # Each text fills a block of its own, and the last one holds the word just once.
     filler = " x" * (2 << 20)
