@@ -30,7 +30,7 @@ LAST = (1 << 63) - 1
 CONTEXTS = "place long, digest long, seed long, starts array<long>, anchor int, windows int, content binary"
 CONTEXT_COLUMNS = [field.split()[0] for field in CONTEXTS.split(", ")]
 # Contexts that recur within so many bytes of text travel once.
-CONTEXT_BYTES = 1 << 20
+CONTEXT_BYTES = 1 << 19
 # Shared seeds are found by their upper 48 bits, which travel lighter; a chance match only means a needless comparison.
 SEED_SHIFT = np.uint64(16)
 
@@ -45,22 +45,21 @@ class Units(NamedTuple):
 
 
 def keyed(documents: DataFrame, carry: bool = False) -> DataFrame:
-    """Rows (key, place, digest, text); ``place`` orders the documents, those without doc_id last.
+    """Rows (key, digest, text): the key is the doc_id, or the digest where there is none.
 
-    ``key`` brings together what belongs to a row; of rows that share it, the digest tells which is meant.
-    With ``carry`` the struct ``rest`` follows, with the other columns and whether
-    the text is missing. Every step takes whole rows, so that Spark shuffles the
-    texts once for all of them.
+    Rows may share a doc_id; the digest then tells which is meant. With ``carry`` the
+    struct ``rest`` follows, with the other columns and whether the text is
+    missing. Every step takes whole rows, so that Spark shuffles the texts once for
+    all of them.
     """
     rest = F.struct(F.col("text").isNull().alias("no text"), *[c for c in documents.columns if c != "text"]).alias("rest")
     digest = F.xxhash64("text")
-    return documents.select(F.coalesce("doc_id", digest).alias("key"), F.coalesce("doc_id", F.lit(LAST)).alias("place"),
-                            digest.alias("digest"), "text", *[rest] * carry)
+    return documents.select(F.coalesce("doc_id", digest).alias("key"), digest.alias("digest"), "text", *[rest] * carry)
 
 
 def doc_id() -> Column:
-    """The document's id again, from its place."""
-    return F.nullif(F.col("place"), F.lit(LAST)).alias("doc_id")
+    """The document's id again, from its key."""
+    return F.when(F.col("key") != F.col("digest"), F.col("key")).alias("doc_id")
 
 
 def _key() -> Column:
@@ -69,8 +68,11 @@ def _key() -> Column:
 
 
 def _texts(rows: DataFrame) -> DataFrame:
-    """Where texts occur: (place, digest, twin). Different texts differ in digest or twin, 128 bits in all."""
-    return rows.select(*PLACE, F.xxhash64(F.lit(1), "text").alias("twin"))
+    """Where texts occur: (place, digest, twin). ``place`` orders the documents, those without doc_id last.
+
+    Different texts differ in digest or twin, 128 bits in all.
+    """
+    return rows.select(F.coalesce(doc_id(), F.lit(LAST)).alias("place"), "digest", F.xxhash64(F.lit(1), "text").alias("twin"))
 
 
 def _inside(bounds: np.ndarray, count: int, window: int) -> np.ndarray:
@@ -85,7 +87,7 @@ def shared_seeds(rows: DataFrame, units: Units) -> DataFrame:
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = batch["key"].to_numpy()
-            for block in blocks(batch["text"], CONTEXT_BYTES):
+            for block in blocks(batch["text"]):
                 values, bounds = units.cut(block)
                 low = window_minima(gram_hashes(values, units.seed) >> SEED_SHIFT, width)
                 inside = _inside(bounds, len(low), units.window)
@@ -110,7 +112,8 @@ def contexts(rows: DataFrame, units: Units) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, digest, shared = batch["place"].to_numpy(), batch["digest"].to_numpy(), batch["seeds"]
+            key, digest, shared = batch["key"].to_numpy(), batch["digest"].to_numpy(), batch["seeds"]
+            place = np.where(key == digest, LAST, key)
             sizes = np.diff(shared.offsets.to_numpy())
             known = shared.flatten().to_numpy().view(np.uint64) ^ mix(np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64))
             known.sort()

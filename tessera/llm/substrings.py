@@ -68,7 +68,7 @@ def remove_substrings(documents: DataFrame, window: int = 50) -> DataFrame:
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
     spans = repeated_spans(rows, word_units(window), earliest_windows)
     removing = F.arrow_udf(remove, "n_words long, n_removed long, kept string")("text", "spans")
-    return with_spans(rows, spans).select("place", removing.alias("r")).select(doc_id(), "r.*")
+    return with_spans(rows, spans).select("key", "digest", removing.alias("r")).select(doc_id(), "r.*")
 
 
 def document_substrings(spark: SparkSession, root: str) -> DataFrame:
