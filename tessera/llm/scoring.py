@@ -1,13 +1,13 @@
 """Log probability of texts under a language model learned from the corpus.
 
-The model gives a document's words and its end, each a token. A word's
-probability mixes its own frequency with that of its spelling, which a trie of
-byte n-grams provides; so words never seen in training have a sensible
-probability, too. Long words carry most of a text's content, so each also
-predicts the next long word, the one that most often followed it in training;
-that recognises text which was seen before. Each different word is scored once.
-The most frequent words are then broadcast, a bounded number, and the others
-meet the documents in a join.
+The model gives a document's words and its end, each a token. A token seen in
+training after the same word gets its share of what followed that word. Any
+other gets its own chance, times the weight kept for new followers. A word's own
+chance mixes its frequency with that of its spelling, which a trie of byte
+n-grams provides; so words never seen in training have a sensible probability,
+too. Every word pair of the training texts counts. The prices of the most
+frequent words are broadcast, a bounded number, and the others meet the
+documents in a join.
 """
 
 from __future__ import annotations
@@ -19,47 +19,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import trie
-from tessera.llm.hashing import Words, blocks, split_words
+from tessera.llm import followers, trie
+from tessera.llm.hashing import blocks, split_words
 from tessera.llm.storage import corpus_table, stored
 
-ORDER = 6
+ORDER = 3
 FREQUENT_WORDS = 200_000
-MAX_GRAMS = 2_000_000
-LONG_BYTES = 7
-TRUST = 0.25
+BLOCK_BYTES = 8 << 20
+PART_TOKENS = 4_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _long_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of long words and, for each, of the next long word of the same document."""
-    long = np.flatnonzero(words.ends - words.starts >= LONG_BYTES)
-    document = np.searchsorted(words.offsets, long, "right")
-    same = np.flatnonzero(document[1:] == document[:-1])
-    return long[same], long[same + 1]
-
-
-def _next_long(words: Words) -> np.ndarray:
-    """For each long word the hash of the next long word of the same document; else 0."""
-    found = np.zeros(len(words.hashes), np.uint64)
-    long, after = _long_pairs(words)
-    found[long] = words.hashes[after]
-    return found
-
-
 def count_words(documents: DataFrame) -> DataFrame:
-    """Different words of ``documents`` (text, training): (hash, word, n, share, follower).
-
-    ``n`` is the count in training texts, ``follower`` the long word most often
-    next in all of them (of equals, the one with the largest hash) and ``share``
-    how often, of the word's count. Both are 0 for a word that none follows.
-    """
+    """Different words of ``documents`` (text, training): (hash, word, n), with ``n`` the count in training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["hash", "word", "follower", "n"]
         for batch in batches:
             training = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for block in blocks(batch.column(0), 4 << 20):
+            for block in blocks(batch.column(0), 8 << 20):
                 words = split_words(block, lower=True)
                 counted = np.repeat(training[block.first:block.first + len(words.offsets) - 1], np.diff(words.offsets))
                 hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -67,23 +44,10 @@ def count_words(documents: DataFrame) -> DataFrame:
                 text = LOWER[block.data].tobytes()
                 spelled = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(spelled, pa.binary()), pa.nulls(len(n), pa.int64()), pa.array(n)], names)
-                long, after = _long_pairs(words)
-                long, after = long[counted[long]], after[counted[long]]
-                pairs, n = np.unique(inverse[long] * len(hashes) + inverse[after], return_counts=True)
-                word, follower = np.divmod(pairs, max(1, len(hashes)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[word].view(np.int64)), pa.nulls(len(n), pa.binary()),
-                     pa.array(hashes[follower].view(np.int64)), pa.array(n)], names)
+                    [pa.array(hashes.view(np.int64)), pa.array(spelled, pa.binary()), pa.array(n)], ["hash", "word", "n"])
 
-    # Words and pairs are summed over the whole corpus before a word's followers are compared.
-    counted = (documents.select("text", "training").mapInArrow(count, "hash long, word binary, follower long, n long")
-               .groupBy("hash", "word", "follower").agg(F.sum("n").alias("n")))
-    pair = F.col("follower").isNotNull()
-    return (counted.groupBy("hash").agg(F.max("word").alias("word"), F.sum(F.when(~pair, F.col("n"))).alias("n"),
-                                        F.max(F.when(pair, F.struct("n", "follower"))).alias("next"))
-            .select("hash", "word", "n", F.coalesce(F.col("next.n") / F.col("n"), F.lit(0.0)).alias("share"),
-                    F.coalesce("next.follower", F.lit(0)).alias("follower")))
+    return (documents.select("text", "training").mapInArrow(count, "hash long, word binary, n long")
+            .groupBy("hash", "word").agg(F.sum("n").alias("n")))
 
 
 def count_grams(words: DataFrame, order: int) -> DataFrame:
@@ -127,12 +91,9 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     return counted.filter(F.col("n") >= least) if least is not None else counted.filter("false")
 
 
-def spell_scores(words: DataFrame, grams: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> Column:
-    """Log10 probability of each word's spelling, from the ``max_grams`` most frequent n-grams.
-
-    That bound keeps the model small enough to broadcast, whatever the corpus.
-    """
-    table = most_frequent(stored(grams, "spelling"), max_grams).toArrow()
+def spell_scores(words: DataFrame, grams: DataFrame, order: int = ORDER) -> Column:
+    """Log10 probability of each word's spelling. There are at most 256 ** ``order`` n-grams, whatever the corpus."""
+    table = grams.toArrow()
     built = trie.build(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), order)
     shared = words.sparkSession.sparkContext.broadcast(built)
 
@@ -149,18 +110,29 @@ def spell_scores(words: DataFrame, grams: DataFrame, order: int = ORDER, max_gra
     return F.arrow_udf(spell, "double")("word")
 
 
-def score_documents(documents: DataFrame, training: Column, order: int = ORDER,
-                    frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def frequent_contexts(words: DataFrame, tokens: int, parts: int) -> followers.Frequent:
+    """Words that make up more than a quarter of a part's share of all tokens; there are fewer than 4 for each part."""
+    share = max(1, tokens // (4 * parts))
+    table = words.filter(F.col("n") > share).select("hash", "n").toArrow()
+    hashes, n = table["hash"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(hashes)
+    return followers.Frequent(hashes[order], n[order], np.minimum(parts, n[order] // share + 1).astype(np.uint32))
+
+
+def score_documents(documents: DataFrame, training: Column, order: int = ORDER, frequent_words: int = FREQUENT_WORDS,
+                    block_bytes: int = BLOCK_BYTES, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Score every text with a model of the texts where ``training`` holds, one row per input row.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.
     Tokens are the words between white space, with A-Z lower-cased, and one end.
     ``base_score`` is that of word frequencies alone, with a tenth of a count
     added to each. A NULL text is empty: just the end. Without training texts
-    every token is unknown.
+    every token is unknown. Texts are worked on in blocks of about
+    ``block_bytes``, and word pairs in parts of about ``part_tokens``.
     """
+    spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    ends = texts.filter("training").count()
+    ends, size = texts.agg(F.count_if("training"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     words = stored(count_words(texts), "word-counts")
     seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     tokens, kinds = seen[0] + ends, seen[1] + (ends > 0)
@@ -169,61 +141,59 @@ def score_documents(documents: DataFrame, training: Column, order: int = ORDER,
     new = (seen[2] + 1) / (seen[0] + 2)
     stop = (ends + 1) / (tokens + 2)
     chance = (1 - new) * F.col("n") / max(1, seen[0]) + new * F.pow(F.lit(10.0), spelling)
-    scored = stored(words.select("hash", "n", "share", "follower", (F.length("word") >= LONG_BYTES).alias("long"),
-                                 F.log10((1 - stop) * chance).alias("score")), "word-scores")
-
-    after = scored.select(F.col("hash").alias("follower"), F.col("score").alias("alone"))
-    trust = TRUST * F.col("share")
-    # A prediction moves chance from all long words to one of them, so it only hands out what they have together.
-    long = scored.filter("long and n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "score")), F.lit(0.0))).first()[0]
-    priced = stored(scored.join(after, "follower", "left").select(
-        "hash", "n", F.log10((F.col("n") + 0.1) / (tokens + 0.1 * (kinds + 1))).alias("base"), "score", "follower",
-        F.coalesce(F.log10(trust * long / F.pow(F.lit(10.0), "alone") + 1 - trust), F.lit(0.0)).alias("met"),
-        F.log10(1 - trust).alias("missed")), "word-prices")
+    priced = stored(words.select(
+        "hash", "n", F.log10((F.col("n") + 0.1) / (tokens + 0.1 * (kinds + 1))).alias("base"),
+        F.log10((1 - stop) * chance).alias("score")), "word-prices")
     frequent = most_frequent(priced, frequent_words).toArrow().sort_by("hash")
-    shared = documents.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in frequent.column_names])
-
-    def price(texts: pa.Array) -> pa.Array:
-        known, n, base, score, follower, met, missed = shared.value
-        parts = [(np.zeros((4, 0)), np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for block in blocks(texts):
-            words = split_words(block, lower=True)
-            hashes = words.hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            at = at[hit]
-            after = _next_long(words).view(np.int64)
-            expected = np.where(after[hit] == 0, 0, np.where(after[hit] == follower[at], met[at], missed[at]))
-            sums = np.zeros((4, len(hashes) + 1))
-            for row, values in enumerate((np.ones(len(at)), n[at] > 0, base[at], score[at] + expected)):
-                sums[row, 1:][hit] = values
-            sums = np.cumsum(sums, axis=1)[:, words.offsets]
-            sums = np.diff(sums, axis=1)
-            sums[0] = np.diff(words.offsets)
-            misses = np.concatenate(([0], np.cumsum(~hit)))[words.offsets]
-            parts.append((sums, misses[1:] + parts[-1][1][-1], hashes[~hit], after[~hit]))
-        sums = np.concatenate([p[0] for p in parts], axis=1)
-        index = pa.array(np.concatenate([p[1] for p in parts]), pa.int32())
-        rare, after = (pa.ListArray.from_arrays(index, pa.array(np.concatenate([p[k] for p in parts]))) for k in (2, 3))
-        return pa.StructArray.from_arrays(
-            [pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3]), rare, after],
-            ["words", "known", "base", "score", "rare", "after"])
-
-    price.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    fields = "words long, known long, base double, score double, rare array<long>, after array<long>"
-    rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                               F.arrow_udf(price, fields)("text").alias("p")).select("row", "doc_id", "p.*"), "scored-texts")
-    expected = F.when(F.col("after") == 0, 0.0).when(F.col("after") == F.col("follower"), F.col("met")).otherwise(F.col("missed"))
-    rest = (rows.select("row", F.explode(F.arrays_zip("rare", "after")).alias("w")).select("row", F.col("w.rare").alias("hash"), "w.after")
+    shared = spark.sparkContext.broadcast([frequent[c].to_numpy() for c in frequent.column_names])
+
+    parts = size // (6 * part_tokens) + 1
+    contexts = spark.sparkContext.broadcast(frequent_contexts(words, tokens, parts))
+    held = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
+    answered = followers.answer(followers.ask(held, contexts, parts), contexts)
+
+    def price(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        known, n, base, score = shared.value
+        words = split_words(followers.whole_block(rows["text"]), lower=True)
+        # Each word is priced by what the word before says of it, if there is one.
+        follows, given = followers.read_answers(answers, followers.pairs_of(words, contexts.value, parts))
+        lengths = np.diff(words.offsets)
+        last = words.offsets[1:][lengths > 0] - 1
+        first = words.offsets[:-1][lengths > 0]
+        found, before = np.roll(follows, 1), np.roll(given, 1)
+        found[first], before[first] = False, 0.0
+        end = np.full(len(lengths), np.log10(stop))
+        end[lengths > 0] = given[last] + np.where(follows[last], 0.0, np.log10(stop))
+
+        hashes = words.hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+        hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+        at = at[hit]
+        sums = np.zeros((3, len(hashes) + 1))
+        sums[0, 1:][hit], sums[1, 1:][hit] = n[at] > 0, base[at]
+        sums[2, 1:] = before
+        sums[2, 1:][hit] += np.where(found[hit], 0.0, score[at])
+        sums = np.diff(np.cumsum(sums, axis=1)[:, words.offsets], axis=1)
+        index = pa.array(np.concatenate(([0], np.cumsum(~hit)))[words.offsets], pa.int32())
+        rare, alone = (pa.ListArray.from_arrays(index, pa.array(c[~hit])) for c in (hashes, ~found))
+        return pa.Table.from_arrays(
+            [rows["doc_id"], pa.array(lengths), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2] + end), rare, alone],
+            ["doc_id", "words", "known", "base", "score", "rare", "alone"])
+
+    fields = (f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, words long, known long, base double, score double, "
+              "rare array<long>, alone array<boolean>")
+    scored = held.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(price, fields)
+    rows = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    rest = (rows.select("row", F.explode(F.arrays_zip("rare", "alone")).alias("w")).select("row", F.col("w.rare").alias("hash"), "w.alone")
             .join(priced, "hash").groupBy("row").agg(
                 F.count_if(F.col("n") > 0).alias("more"), F.sum("base").alias("rare_base"),
-                F.sum(F.col("score") + expected).alias("rare_score")))
+                F.sum(F.when(F.col("alone"), F.col("score")).otherwise(0.0)).alias("rare_score")))
     end_base = float(np.log10((ends + 0.1) / (tokens + 0.1 * (kinds + 1))))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return rows.join(rest, "row", "left").select(
         "doc_id", (F.col("words") + 1).alias("n_tokens"), (plus("known", "more") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (plus("base", "rare_base") + end_base).alias("base_score"),
-        (plus("score", "rare_score") + float(np.log10(stop))).alias("score"))
+        plus("score", "rare_score").alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -121,7 +121,7 @@ def mapped(trie: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {name: np.ndarray(part.shape, part.dtype, whole, places[name]) for name, part in trie.items()}
 
 
-def _child(trie: dict[str, np.ndarray], level: int, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+def successors(trie: dict[str, np.ndarray], level: int, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
     """Node of ``symbol`` among the children of each node, or -1: the successor of the symbol in their range."""
     symbols = trie[f"{level}.symbols"]
     code = {k: trie[f"{level}.{k}"] for k in ("words", "ranks", "hints")}
@@ -159,7 +159,7 @@ def score(trie: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarray, end
         for level in range(1, min(order, step + 1) + 1):
             known = np.flatnonzero(contexts[level - 1, :live] >= 0)
             node = contexts[level - 1, known]
-            child = _child(trie, level, node, symbol[known])
+            child = successors(trie, level, node, symbol[known])
             seen = child >= 0
             chance[known] -= trie[f"{level}.unseen"][node] * STEP
             chance[known[seen]] = trie[f"{level}.chance"][child[seen]] * -STEP

@@ -1,3 +1,4 @@
+import functools
 import math
 import random
 import re
@@ -90,19 +91,59 @@ def test_held_out_texts_score_above_word_frequencies(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_chances_of_the_next_word_add_up_to_one_at_most(spark):
+def plain_model(texts):
+    """Log10 probability of a text, straight from the word pairs of ``texts``."""
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    seen = Counter(w for t in texts for w in split(t))
+    pairs = Counter(p for t in texts for w in [split(t)] for p in zip(w, [*w[1:], None]))
+    words, once, spelled = sum(seen.values()), sum(n == 1 for n in seen.values()), grams_of([w.encode() for w in seen], scoring.ORDER)
+    new, stop = (once + 1) / (words + 2), (len(texts) + 1) / (words + len(texts) + 2)
+
+    @functools.cache
+    def alone(word):
+        if word is None:
+            return stop
+        data = word.encode() + b" "
+        spelling = math.prod(plain_chance(spelled, data[max(0, i - scoring.ORDER + 1):i], data[i:i + 1]) for i in range(len(data)))
+        return (1 - stop) * ((1 - new) * seen[word] / max(1, words) + new * spelling)
+
+    def chance(before, word):
+        n = seen[before] if before else 0
+        kept = n ** 0.9
+        if n and pairs[before, word]:
+            return pairs[before, word] / (n + kept)
+        return alone(word) * (kept / (n + kept) if n else 1)
+
+    def score(text):
+        tokens = [*split(text), None]
+        return sum(math.log10(chance(before, word)) for before, word in zip([None, *tokens], tokens))
+    return chance, score
+
+
+def test_scores_match_a_plain_model(spark):
     rng = random.Random(5)
     speak = invented_language(rng)
-    sentences = [speak(12) for _ in range(30)]
-    learned = [(" ".join(rng.sample(sentences, 4)), True) for _ in range(60)]
-    words = sorted({w for text, _ in learned for w in text.split()})
-    contexts = [w for w in words if len(w) >= scoring.LONG_BYTES][:6] + [w for w in words if len(w) < scoring.LONG_BYTES][:2]
-    tried = [(f"{c} {w}".strip(), False) for c in contexts for w in ["", *words]]
-    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(learned + tried)], "doc_id long, text string, training boolean")
-    found = {r.doc_id: r.score for r in scoring.score_documents(docs, F.col("training")).collect()}
-    scores = np.array([found[len(learned) + i] for i in range(len(tried))]).reshape(len(contexts), -1)
-    total = (10.0 ** (scores[:, 1:] - scores[:, :1])).sum(axis=1)
-    assert (total <= 1).all() and (total > 0.5).all()
+    sentences = [speak(9) for _ in range(12)]
+    # One word makes up a third of all, so its followers are dealt over many parts.
+    texts = [" ".join(f"The {w}" if rng.random() < 0.5 else w for w in " ".join(rng.sample(sentences, 3)).split()) for _ in range(40)]
+    texts += [None, "", "the", "the the the the", texts[0], texts[0], speak(30), "É ñandú"]
+    rows = [(i % 45, t, "clash") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    _, plain = plain_model([t for i, t, _ in rows if i % 4])
+    expected = sorted((i, plain(t)) for i, t, _ in rows)
+    for sizes in ({}, {"block_bytes": 700, "part_tokens": 60, "frequent_words": 5}):
+        found = sorted((r.doc_id, r.score) for r in scoring.score_documents(docs, F.col("doc_id") % 4 != 0, **sizes).collect())
+        assert [i for i, _ in found] == [i for i, _ in expected]
+        assert np.allclose([s for _, s in found], [s for _, s in expected], rtol=1e-3, atol=1e-3)
+
+
+def test_chances_of_the_next_word_add_up_to_one_at_most():
+    speak = invented_language(random.Random(5))
+    texts = [speak(12) for _ in range(30)]
+    chance, _ = plain_model(texts)
+    words = sorted({w for t in texts for w in t.split()})
+    for before in [None, "unseen", *words[:50]]:
+        assert 0.5 < sum(chance(before, w) for w in [*words, None]) <= 1
 
 
 def test_most_frequent_rows(spark):
@@ -113,17 +154,6 @@ def test_most_frequent_rows(spark):
         assert not found or sorted(found) == sorted(n for n in [*range(1, 1001)] * 5 if n >= min(found))
 
 
-def test_followers_are_counted_over_all_texts(spark):
-    # Each text fills a block of its own, and the last one holds the word just once.
-    filler = " x" * (2 << 20)
-    texts = ["station platform " * 3 + "station tickets" + filler, "station platform " * 2 + filler, "station weather" + filler]
-    docs = spark.createDataFrame([(t, True) for t in texts] + [("station holiday " * 20, False)], "text string, training boolean")
-    found = {bytes(r.word).decode(): r for r in scoring.count_words(docs.coalesce(1)).collect()}
-    assert (found["station"].n, found["station"].share) == (7, 5 / 7)
-    assert found["station"].follower == found["platform"].hash
-    assert (found["holiday"].n, found["holiday"].share, found["x"].share, found["x"].follower) == (0, 0, 0, 0)
-
-
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], SCHEMA)
     assert scoring.score_documents(docs.limit(0), F.lit(True)).count() == 0
