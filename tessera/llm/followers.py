@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tessera.llm import trie
-from tessera.llm.hashing import Block, Words, blocks, split_words
+from tessera.llm.hashing import blocks, split_words
 
 END = np.uint32(0)
 ASKED = "block long, part int, contexts binary, sizes binary, symbols binary, counts binary"
@@ -42,13 +42,26 @@ class Pairs(NamedTuple):
     inverse: np.ndarray
 
 
-def whole_block(texts: pa.ChunkedArray) -> Block:
-    """All texts of a group as one block."""
-    found = list(blocks(pa.concat_arrays([c.cast(pa.large_binary()) for c in texts.chunks]), 1 << 62))
-    return found[0] if found else Block(0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
+class Tokens(NamedTuple):
+    """Word hashes of a group of documents, and where each document's words begin."""
 
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
+def tokens_of(texts: pa.ChunkedArray) -> Tokens:
+    """Lower-cased words of all texts of a group, split a small piece at a time."""
+    hashes, offsets, count = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for chunk in texts.chunks:
+        for block in blocks(chunk):
+            words = split_words(block, lower=True)
+            hashes.append(words.hashes)
+            offsets.append(words.offsets[1:] + count)
+            count += len(words.hashes)
+    return Tokens(np.concatenate(hashes), np.concatenate(offsets))
 
-def pairs_of(words: Words, frequent: Frequent, parts: int) -> Pairs:
+
+def pairs_of(words: Tokens, frequent: Frequent, parts: int) -> Pairs:
     """Pairs of each word and what follows it in its document, the next word or the end.
 
     A second word is told apart from others after the same first word by 32 bits.
@@ -78,7 +91,7 @@ def _runs(values: np.ndarray) -> np.ndarray:
 def ask(texts: DataFrame, frequent: Broadcast, parts: int) -> DataFrame:
     """Different pairs of each block of ``texts`` (block, text, training) with their training counts, by part."""
     def questions(rows: pa.Table) -> pa.Table:
-        words = split_words(whole_block(rows["text"]), lower=True)
+        words = tokens_of(rows["text"])
         pairs = pairs_of(words, frequent.value, parts)
         training = np.repeat(rows["training"].to_numpy(), np.diff(words.offsets))
         counts = np.bincount(pairs.inverse, training, len(pairs.parts)).astype(np.uint32)
@@ -95,27 +108,29 @@ def ask(texts: DataFrame, frequent: Broadcast, parts: int) -> DataFrame:
     return texts.groupBy("block").applyInArrow(questions, ASKED)
 
 
-def build(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray, frequent: Frequent) -> dict[str, np.ndarray]:
-    """Trie of two levels: first words, and after each the second words with their chances.
+def build(contexts: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, counts: np.ndarray, frequent: Frequent) -> dict[str, np.ndarray]:
+    """Trie of two levels: first words, and after each the second words seen there with their chances.
 
-    A first word seen n times keeps n ** 0.9 further counts for words never
-    seen after it, about as fast as new followers turn up.
+    ``contexts`` may repeat; each has the next ``sizes`` of ``symbols`` and
+    ``counts``. A first word seen n times keeps n ** 0.9 further counts for
+    words never seen after it, about as fast as new followers turn up.
     """
+    first = np.union1d(contexts, frequent.hashes)
+    parent = np.repeat(np.searchsorted(first, contexts).astype(np.uint64), sizes)
     seen = np.flatnonzero(counts)
-    order = seen[np.lexsort((symbols[seen], contexts[seen]))]
-    contexts, symbols, counts = contexts[order], symbols[order], counts[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (contexts[1:] != contexts[:-1]) | (symbols[1:] != symbols[:-1])
-    n = np.add.reduceat(counts.astype(np.int64), np.flatnonzero(new)) if len(order) else counts.astype(np.int64)
-    contexts, symbols = contexts[new], symbols[new]
+    keys = parent[seen] << np.uint64(32) | symbols[seen]
+    order = np.argsort(keys)
+    keys, n = keys[order], counts[seen][order].astype(np.int64)
+    cuts = _runs(keys)[:-1]
+    n = np.add.reduceat(n, cuts) if len(n) else n
+    keys = keys[cuts] if len(keys) else keys
+    parent = (keys >> np.uint64(32)).astype(np.int64)
     # A frequent word's followers are dealt over many tasks, so its count comes from outside.
-    first = np.union1d(contexts, frequent.hashes)
-    parent = np.searchsorted(first, contexts)
     total = np.bincount(parent, n, len(first))
     total[np.searchsorted(first, frequent.hashes)] = frequent.counts
-    kept = total ** 0.9
+    kept = np.where(total > 0, total ** 0.9, 1)
     found = {"1.symbols": first, "1.unseen": trie.quantise(np.log10(kept / (total + kept))),
-             "2.symbols": symbols, "2.chance": trie.quantise(np.log10(n / (total + kept)[parent]))}
+             "2.symbols": keys.astype(np.uint32), "2.chance": trie.quantise(np.log10(n / (total + kept)[parent]))}
     children = np.concatenate(([0], np.cumsum(np.bincount(parent, minlength=len(first)))))
     return found | {f"2.{k}": v for k, v in trie.encode_monotone(children).items()}
 
@@ -129,21 +144,15 @@ def answer(asked: DataFrame, frequent: Broadcast) -> DataFrame:
         read = lambda name, kind: [np.frombuffer(b, kind) for b in rows[name].to_pylist()]
         contexts, sizes = read("contexts", np.uint64), read("sizes", np.uint32)
         symbols, counts = read("symbols", np.uint32), read("counts", np.uint32)
-        model = trie.mapped(build(np.concatenate([np.repeat(c, s) for c, s in zip(contexts, sizes)]),
-                                  np.concatenate(symbols), np.concatenate(counts), frequent.value))
+        model = trie.mapped(build(*(np.concatenate(c) for c in (contexts, sizes, symbols, counts)), frequent.value))
         chances, unseen = [], []
         for context, size, symbol in zip(contexts, sizes, symbols):
-            first = model["1.symbols"]
-            node = np.minimum(np.searchsorted(first, context), max(0, len(first) - 1))
-            known = first[node] == context if len(first) else np.zeros(len(context), bool)
-            weight = np.zeros(len(context), np.uint16)
-            weight[known] = model["1.unseen"][node[known]]
+            node = np.repeat(np.searchsorted(model["1.symbols"], context), size)
+            child = trie.successors(model, 2, node, symbol)
             chance = np.zeros(len(symbol), np.uint16)
-            asks = np.flatnonzero(np.repeat(known, size))
-            child = trie.successors(model, 2, np.repeat(node, size)[asks], symbol[asks])
-            chance[asks[child >= 0]] = np.minimum(model["2.chance"][child[child >= 0]], 65534) + 1
+            chance[child >= 0] = np.minimum(model["2.chance"][child[child >= 0]], 65534) + 1
             chances.append(chance.tobytes())
-            unseen.append(np.repeat(weight, size).tobytes())
+            unseen.append(model["1.unseen"][node].tobytes())
         return pa.Table.from_arrays([rows["block"], rows["part"], pa.array(chances, pa.binary()), pa.array(unseen, pa.binary())],
                                     ["block", "part", "chances", "unseen"])
 

@@ -26,7 +26,7 @@ from tessera.llm.storage import corpus_table, stored
 ORDER = 3
 FREQUENT_WORDS = 200_000
 BLOCK_BYTES = 8 << 20
-PART_TOKENS = 4_000_000
+PART_TOKENS = 2_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -154,7 +154,7 @@ def score_documents(documents: DataFrame, training: Column, order: int = ORDER,
 
     def price(rows: pa.Table, answers: pa.Table) -> pa.Table:
         known, n, base, score = shared.value
-        words = split_words(followers.whole_block(rows["text"]), lower=True)
+        words = followers.tokens_of(rows["text"])
         # Each word is priced by what the word before says of it, if there is one.
         follows, given = followers.read_answers(answers, followers.pairs_of(words, contexts.value, parts))
         lengths = np.diff(words.offsets)
