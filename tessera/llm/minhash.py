@@ -136,17 +136,17 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
             .select("doc_id", "component_id"))
 
 
-def _with_next(documents: DataFrame, per_block: int = 2000) -> DataFrame:
+def _with_next(documents: DataFrame, per_block: int = 50_000) -> DataFrame:
     """Rows (block, copy, doc_id, text) so that each document's successor lies in its block.
 
-    Blocks are ranges of doc_id. The first document of a block is also copied
-    to the end of the block before, and the very first to the last block.
+    Blocks are ranges of doc_id, one for each partition. The first document of
+    a block is also copied to the end of the block before, and the very first
+    to the last block. The driver knows only where each block begins.
     """
     place = F.coalesce("doc_id", F.lit(-(1 << 63)))
     rows = documents.select("doc_id", "text", place.alias("place"))
-    count = rows.count()
-    cuts = max(1, count // per_block)
-    found = rows.agg(F.percentile_approx("place", [i / cuts for i in range(1, cuts)] or [0.5], 100 * cuts)).first()[0]
+    cuts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // per_block)
+    found = rows.agg(F.percentile_approx("place", [i / cuts for i in range(1, cuts)] or [0.5], max(10_000, 10 * cuts))).first()[0]
     bounds = np.unique(found or []).astype(np.int64)
 
     def block_of(place: pa.Array) -> pa.Array:
@@ -155,14 +155,21 @@ def _with_next(documents: DataFrame, per_block: int = 2000) -> DataFrame:
     block_of.__annotations__ = {"place": pa.Array, "return": pa.Array}
     block = F.arrow_udf(block_of, "long")("place")
     firsts = rows.select("place", block.alias("block")).groupBy("block").agg(F.min("place").alias("first")).collect()
-    firsts = sorted((r["block"], r["first"]) for r in firsts)
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    copied = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else F.lit(None)
-    own = F.struct(block.alias("block"), F.lit(False).alias("copy"))
-    earlier = F.struct((copied[F.col("place")] if before else F.lit(None)).cast("long").alias("block"), F.lit(True).alias("copy"))
-    return (rows.withColumn("at", F.explode(F.filter(F.array(own, earlier), lambda a: a["block"].isNotNull())))
+    firsts = sorted((r["first"], r["block"]) for r in firsts)
+    first, own = (np.array([r[k] for r in firsts], np.int64) for k in (0, 1))
+    before = np.roll(own, 1)
+
+    def block_before(place: pa.Array) -> pa.Array:
+        values = place.to_numpy()
+        at = np.minimum(np.searchsorted(first, values), len(first) - 1)
+        return pa.array(before[at], pa.int64(), mask=first[at] != values)
+
+    block_before.__annotations__ = {"place": pa.Array, "return": pa.Array}
+    places = F.array(F.struct(block.alias("block"), F.lit(False).alias("copy")),
+                     F.struct(F.arrow_udf(block_before, "long")("place").alias("block"), F.lit(True).alias("copy")))
+    return (rows.withColumn("at", F.explode(F.filter(places, lambda a: a["block"].isNotNull())))
             .select("at.block", "at.copy", "place", "doc_id", "text")
-            .repartition(max(1, len(firsts)), "block").sortWithinPartitions("block", "copy", "place", "text"))
+            .repartitionById(len(bounds) + 1, F.col("block").cast("int")).sortWithinPartitions("block", "copy", "place", "text"))
 
 
 def edited_fingerprints(documents: DataFrame) -> DataFrame:
