@@ -16,10 +16,10 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,20 +65,20 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A word also comes as the longer one of a pair; its part then has a letter more.
     """
     for batch in batches:
-        high, low, places, flags, parts = [], [], [], [], []
+        keys, places, flags, parts = [], [], [], []
         for place, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for size, longer in ((len(word), 0), (len(word) - 1, LONGER)):
                 for at in range(0, size, PART):
                     end = at + PART + longer
-                    key = xxhash.xxh3_128_intdigest(f"{word[:at]}\0{word[end:]}".encode(), size)
-                    high.append((key >> 64) - (1 << 63))
-                    low.append((key & ((1 << 64) - 1)) - (1 << 63))
+                    # The size is hashed as text: as a small seed it could cancel out a difference between letters.
+                    keys.append(blake2b(f"{size}\0{word[:at]}\0{word[end:]}".encode(), digest_size=16).digest())
                     places.append(place)
                     flags.append(longer | LAST * (at + PART >= size))
                     parts.append(word[at:end].ljust(PART + 1, "\0"))
         letters = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32).reshape(-1, PART + 1).view(np.int32)
+        high, low = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2).T.copy()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(places, pa.int64()), pa.array(flags, pa.int32()),
+            [pa.array(high), pa.array(low), pa.array(places, pa.int64()), pa.array(flags, pa.int32()),
              *[pa.array(np.ascontiguousarray(letters[:, i])) for i in range(PART + 1)]],
             ["high", "low", "place", "flags", *[f"letter_{i}" for i in range(PART + 1)]])
 

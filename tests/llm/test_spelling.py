@@ -40,6 +40,13 @@ def test_large_groups_use_several_lanes(spark):
     assert sorted(map(tuple, found)) == sorted(plain(words, 10))
 
 
+def test_words_of_other_lengths_and_letters_stay_apart(spark):
+    # Made-up words: without their last parts they differ by one bit of a letter, and so do their lengths.
+    words = {"ézyxxÉxzÉyzzxÉ": 2, "ézyxxÉyzÉyzzxxÉ": 30}
+    found = spelling.spelling_forms(spark.createDataFrame(list(words.items()), "word string, n long")).collect()
+    assert sorted(map(tuple, found)) == sorted(plain(words, 10))
+
+
 def test_counts_of_odd_texts(spark):
     texts = [None, "", "Éclair-ÉCLAIRS éclairs,Eclairs x" + "longword " * 50_000, "naïveté×÷ ABCDEFG abcdefg", "ΑΒΓΔΕΖΗΘ abcdeſgh"]
     rows = [(i, t, "clash") for i, t in enumerate(texts + texts[3:4])]
