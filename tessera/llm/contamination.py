@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import corpus_table, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RUN_WORDS = 4
 
@@ -24,7 +24,7 @@ def words(text: str) -> Column:
     """Words of a text with A-Z lower-cased: runs of ASCII letters, digits and non-ASCII characters."""
     ascii_only = F.length(text) == F.octet_length(text)
     lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _each_run(items: Column, size: int | Column, make: Callable[[Column], Column]) -> Column:
@@ -33,13 +33,21 @@ def _each_run(items: Column, size: int | Column, make: Callable[[Column], Column
     return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), make)).otherwise(F.array())
 
 
+def _least_ahead(values: Column, ahead: int) -> Column:
+    """Each value, or the one ``ahead`` places on if that is smaller."""
+    # The one-element array names the values, so that they are computed once and not for every place.
+    return F.transform(F.array(values), lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + ahead))))[0]
+
+
 def _winnowed(items: Column, window: int) -> Column:
     """Distinct smallest run hashes over all windows of ``window`` words."""
-    hashes = _each_run(items, RUN_WORDS, lambda i: F.xxhash64(F.slice(items, i, RUN_WORDS)))
-    width = window - RUN_WORDS + 1
-    # The one-element array names the hashes, so that they are computed once and not for every window.
-    return F.array_distinct(F.transform(F.array(hashes), lambda h: _each_run(
-        h, width, lambda i: F.array_min(F.slice(h, i, width))))[0])
+    low = F.transform(items, lambda word, i: F.xxhash64(word, *[F.get(items, i + k) for k in range(1, RUN_WORDS)]))
+    # Minima of 2, 4, 8... hashes, then of two such stretches that overlap: no array is made for a window.
+    width, span = window - RUN_WORDS + 1, 1
+    while span < width:
+        step = min(span, width - span)
+        low, span = _least_ahead(low, step), span + step
+    return F.array_distinct(F.slice(low, 1, F.greatest(F.lit(0), F.size(items) - window + 1)))
 
 
 def _windows(items: Column, size: Column) -> Column:

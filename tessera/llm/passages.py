@@ -22,7 +22,7 @@ from tessera.llm.suffixarray import suffix_array
 
 SEED_BYTES = 20
 SYMBOLS_AT_ONCE = 1 << 17
-RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept "
 
 
 def byte_units(window: int) -> Units:
@@ -120,8 +120,11 @@ def earliest_windows(size: int, seed_size: int, place: np.ndarray, seed: np.ndar
     return least[np.arange(int(windows.sum())) + np.repeat(bounds[which] - skip, windows)]
 
 
-def _removed(rows: DataFrame, window: int) -> DataFrame:
-    """``rows`` with the struct ``r`` of n_bytes, spans and kept in place of text."""
+def _removed(rows: DataFrame, window: int, as_text: bool = False) -> DataFrame:
+    """``rows`` with the struct ``r`` of n_bytes, spans and kept in place of text.
+
+    ``as_text`` gives kept as text, without the bytes of characters that were cut.
+    """
     units = byte_units(window)
     spans = repeated_spans(rows, units, lambda *contexts: earliest_windows(window, units.seed, *contexts))
 
@@ -134,12 +137,13 @@ def _removed(rows: DataFrame, window: int) -> DataFrame:
                 gone = covered(found, len(data), window)
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).reshape(-1, 2).tolist()
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            out.append({"n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in edges], "kept": kept})
+            out.append({"n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in edges],
+                        "kept": kept.decode(errors="ignore") if as_text else kept})
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("spans", pa.list_(
-            pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
+            pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.string() if as_text else pa.binary())]))
 
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    removed = F.arrow_udf(remove, RESULT)("text", "spans")
+    removed = F.arrow_udf(remove, RESULT + ("string" if as_text else "binary"))("text", "spans")
     return with_spans(rows, spans).withColumn("r", removed).drop("text", "spans")
 
 
@@ -160,12 +164,8 @@ def without_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     Bytes of a character that was cut are dropped with it. A NULL text stays NULL,
     a text that is repeated as a whole becomes empty.
     """
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
-
-    decode.__annotations__ = {"kept": pa.Array, "return": pa.Array}
-    left = F.arrow_udf(decode, "string")(F.when(~F.col("rest")["no text"], F.col("r.kept")))
-    found = _removed(keyed(documents, carry=True), window).select("rest", left.alias("left"))
+    found = _removed(keyed(documents, carry=True), window, as_text=True).select(
+        "rest", F.when(~F.col("rest")["no text"], F.col("r.kept")).alias("left"))
     return found.select(*[F.col("left" if c == "text" else f"rest.`{c}`").alias(c) for c in documents.columns])
 
 

@@ -85,3 +85,12 @@ def test_edges(spark):
     long = spark.createDataFrame([(1, "word " * 50_000, ""), (2, "word " * 50_000, "")], SCHEMA)
     assert {r.doc_id: r.n_removed for r in substrings.remove_substrings(long).collect()} == {1: 0, 2: 50_000}
     assert {r.doc_id: len(r.kept) for r in passages.remove_passages(long).collect()} == {1: 250_000, 2: 0}
+
+
+def test_cleaned_texts_take_one_python_step(spark):
+    # Each step holds a Python process for every core. The second text shares half of its last character's bytes.
+    start = "".join(map(chr, range(65, 91))) + "0123456789" * 3
+    documents = spark.createDataFrame([(1, start + "é"), (2, "own " + start + "è"), (3, None), (4, start + "é")], "doc_id long, text string")
+    cleaned = passages.without_passages(documents)
+    assert dict(map(tuple, cleaned.collect())) == {1: start + "é", 2: "own ", 3: None, 4: ""}
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
